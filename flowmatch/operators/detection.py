@@ -181,8 +181,12 @@ def literal_hits(streams: DataFrame, index: RuleIndex, id_cols: list[str],
 
 
 def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "text",
-                      extra_cols: list[str] | None = None) -> DataFrame:
-    """Alerts for normalized streams against a gathered rule set."""
+                      extra_cols: list[str] | None = None, keep_entry: bool = False) -> DataFrame:
+    """Alerts for normalized streams against a gathered rule set.
+
+    ``extra_cols`` are carried from the stream rows to its alerts; ``keep_entry`` also keeps the
+    content entry (``rule_file, rule_no, content_index``) that produced each alert.
+    """
     extra = list(extra_cols or [])
     id_cols = STREAM_KEY + ["direction"] + extra
     hits = literal_hits(streams, index, id_cols, text_col)
@@ -190,11 +194,12 @@ def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "tex
     joined = hits.join(entries, "pattern")
     fired = joined.filter(header_fits() & (~F.col("has_regex")
                                            | F.array_contains(F.col("regex_ok"), F.col("sid"))))
+    entry = ["rule_file", "rule_no", "content_index"] if keep_entry else []
     return fired.select(
         *STREAM_KEY, "direction", "sid", "msg", "pattern",
-        F.explode("starts").alias("start_pos"), *extra,
+        F.explode("starts").alias("start_pos"), *extra, *entry,
     ).withColumn("end_pos", (F.col("start_pos") + F.length("pattern")).cast("int")
-    ).select(*ALERT_COLUMNS, *extra)
+    ).select(*ALERT_COLUMNS, *extra, *entry)
 
 
 def detect(streams: DataFrame, rules: DataFrame, text_col: str = "text",

@@ -190,3 +190,39 @@ def flow_summary(segments: DataFrame) -> DataFrame:
                   .select(*FLOW_KEY, "segments", "payload_bytes", "stream_bytes",
                           (F.col("payload_bytes") - F.col("stream_bytes")).alias("duplicate_bytes"),
                           "gaps", "first_ts", "last_ts"))
+
+
+def flow_state_size(segments: DataFrame, idle_timeout: float = 120.0,
+                    bucket_seconds: int = 60) -> DataFrame:
+    """Live-state footprint over time, for capacity planning.
+
+    A live job holds a connection's session from its first segment until it has been idle for
+    ``idle_timeout``. Per sensor and time bucket: ``flows_held`` (sessions held at some point in
+    the bucket), ``segments_held`` and ``bytes_held`` (segments and payload bytes those sessions
+    have accumulated by the end of the bucket).
+    """
+    sessions = expire_idle_flows(segments, idle_timeout)
+    bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    session_key = FLOW_KEY + ["session_start"]
+    per_bucket = sessions.groupBy(*session_key, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.length("payload")).alias("b"))
+    span = sessions.groupBy(*session_key).agg(F.max("ts").alias("last_ts"))
+    timeout_us = int(round(idle_timeout * 1_000_000))
+    alive = span.select(
+        *session_key,
+        F.explode(F.sequence(
+            F.floor(F.unix_micros("session_start") / F.lit(bucket_seconds * 1_000_000)).cast("bigint"),
+            F.floor((F.unix_micros("last_ts") + F.lit(timeout_us)) / F.lit(bucket_seconds * 1_000_000)
+                    ).cast("bigint"))).alias("bucket"))
+    running = Window.partitionBy(*session_key).orderBy("bucket").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    held = (alive.join(per_bucket, session_key + ["bucket"], "left")
+                 .withColumn("segments_held", F.sum(F.coalesce("n", F.lit(0))).over(running))
+                 .withColumn("bytes_held", F.sum(F.coalesce("b", F.lit(0))).over(running)))
+    return (held.groupBy("capture_id", "bucket").agg(
+                F.count(F.lit(1)).alias("flows_held"),
+                F.sum("segments_held").cast("bigint").alias("segments_held"),
+                F.sum("bytes_held").cast("bigint").alias("bytes_held"))
+            .select("capture_id",
+                    F.timestamp_micros(F.col("bucket") * F.lit(bucket_seconds * 1_000_000)).alias("bucket_start"),
+                    "flows_held", "segments_held", "bytes_held"))
