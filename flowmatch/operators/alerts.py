@@ -41,10 +41,10 @@ ALERT_JSON_SCHEMA = ("sid bigint, msg string, pattern string, start int, end int
 
 
 def read_alert_json(df: DataFrame, col: str = "value") -> DataFrame:
-    """Parse JSON alert lines back into alert rows."""
+    """Parse JSON alert lines back into alert rows (the layout has no ``capture_id``)."""
     parsed = df.select(F.from_json(F.col(col), ALERT_JSON_SCHEMA).alias("a")).select("a.*")
-    return parsed.select(*STREAM_KEY, "direction", "sid", "msg", "pattern",
-                         F.col("start").alias("start_pos"), F.col("end").alias("end_pos"))
+    return parsed.select("src_ip", "src_port", "dst_ip", "dst_port", "direction", "sid", "msg",
+                         "pattern", F.col("start").alias("start_pos"), F.col("end").alias("end_pos"))
 
 
 def alert_feed(alerts: DataFrame) -> DataFrame:
