@@ -104,14 +104,16 @@ class RuleIndex:
     @classmethod
     def from_rules(cls, rules: DataFrame, max_entries: int = MAX_RULE_ENTRIES) -> "RuleIndex":
         spark = rules.sparkSession
-        entries_df = content_entries(rules)
-        n = entries_df.count()
-        if n > max_entries:
-            raise ValueError(f"rule set has {n} content entries, above the bound of {max_entries}; "
-                             "split the feeds and run detection per part")
-        entries = entries_df.collect()
-        regex_rows = (rule_regexes(rules).orderBy("sid", "rule_file", "rule_no", "pcre_index")
-                      .select("sid", "pattern", "ignore_case").collect())
+        rules = rules.persist()  # parsed once, read for entries and for regexes
+        try:
+            entries = content_entries(rules).limit(max_entries + 1).collect()
+            if len(entries) > max_entries:
+                raise ValueError(f"rule set has more than {max_entries} content entries; "
+                                 "split the feeds and run detection per part")
+            regex_rows = (rule_regexes(rules).orderBy("sid", "rule_file", "rule_no", "pcre_index")
+                          .select("sid", "pattern", "ignore_case").collect())
+        finally:
+            rules.unpersist()
         regexes: dict = {}
         for r in regex_rows:
             regexes.setdefault(r["sid"], []).append((r["pattern"], bool(r["ignore_case"])))
