@@ -90,6 +90,17 @@ def content_entries(rules: DataFrame) -> DataFrame:
                         F.coalesce("has_regex", F.lit(False)).alias("has_regex")))
 
 
+def gather_regexes(rules: DataFrame, max_entries: int = MAX_RULE_ENTRIES) -> list:
+    """Every (sid, pattern, ignore_case) of the rule set in definition order, size-checked
+    before anything reaches the driver."""
+    rows = (rule_regexes(rules).orderBy("sid", "rule_file", "rule_no", "pcre_index")
+            .select("sid", "pattern", "ignore_case").limit(max_entries + 1).collect())
+    if len(rows) > max_entries:
+        raise ValueError(f"rule set has more than {max_entries} regexes; "
+                         "split the feeds and run detection per part")
+    return rows
+
+
 class RuleIndex:
     """The accepted rule set gathered for matching: content entries and regexes per sid."""
 
@@ -110,8 +121,7 @@ class RuleIndex:
             if len(entries) > max_entries:
                 raise ValueError(f"rule set has more than {max_entries} content entries; "
                                  "split the feeds and run detection per part")
-            regex_rows = (rule_regexes(rules).orderBy("sid", "rule_file", "rule_no", "pcre_index")
-                          .select("sid", "pattern", "ignore_case").collect())
+            regex_rows = gather_regexes(rules, max_entries)
         finally:
             rules.unpersist()
         regexes: dict = {}
@@ -249,10 +259,7 @@ def confirm_regex(streams: DataFrame, rules: DataFrame, text_col: str = "text",
     spark = streams.sparkSession
     ship_package(spark)
     id_cols = list(id_cols or STREAM_KEY)
-    rows = (rule_regexes(rules).orderBy("sid", "rule_file", "rule_no", "pcre_index")
-            .select("sid", "pattern", "ignore_case").collect())
-    if len(rows) > MAX_RULE_ENTRIES:
-        raise ValueError("too many regexes to gather")
+    rows = gather_regexes(rules)
     by_sid: dict = {}
     for r in rows:
         by_sid.setdefault(r["sid"], []).append((r["pattern"], bool(r["ignore_case"])))
