@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmatch.operators.flows import STREAM_KEY
@@ -84,5 +84,8 @@ def first_emissions(alerts: DataFrame) -> DataFrame:
     at their first emission (least ``packet_no``)."""
     key = ["capture_id", "session_start", "src_ip", "src_port", "dst_ip", "dst_port", "sid",
            "pattern", "start_pos", "end_pos", "rule_file", "rule_no", "content_index"]
-    w = Window.partitionBy(*key).orderBy("packet_no", "ts")
-    return alerts.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    # A grouped minimum (not a ranking window) so repeats collapse map-side before the shuffle:
+    # live detection repeats every alert at each later growth of its stream.
+    carried = ["packet_no", "ts"] + [c for c in alerts.columns if c not in key + ["packet_no", "ts"]]
+    return (alerts.groupBy(*key).agg(F.min(F.struct(*carried)).alias("_first"))
+                  .select(*key, *[F.col(f"_first.{c}").alias(c) for c in carried]))
