@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 from flowmatch.functions import multimatch
 from flowmatch.functions.pyregex import search_all
 from flowmatch.operators.flows import STREAM_KEY
-from flowmatch.operators.matching import match_patterns
+from flowmatch.operators.matching import (NATIVE_MAX_PATTERNS, SENTINEL, match_patterns,
+                                         native_occurrences)
 from flowmatch.operators.rules import effective_rules, rule_literals, rule_regexes
 from flowmatch.workers import ship_package
 
@@ -192,6 +193,18 @@ def literal_hits(streams: DataFrame, index: RuleIndex, id_cols: list[str],
     return streams.select(*id_cols, F.col(text_col).alias("_text")).mapInArrow(fn, schema)
 
 
+def native_patterns(index: RuleIndex, max_patterns: int = NATIVE_MAX_PATTERNS) -> list | None:
+    """The literals to search when the rule set is small enough for the native plan: none of
+    its firing entries needs a regex and it has at most ``max_patterns`` literals. Else None."""
+    firing = index.firing_entries()
+    if any(r["has_regex"] for r in firing):
+        return None
+    patterns = sorted({r["pattern"] for r in firing})
+    if len(patterns) > max_patterns or any(p.startswith(SENTINEL) for p in patterns):
+        return None
+    return patterns
+
+
 def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "text",
                       extra_cols: list[str] | None = None, keep_entry: bool = False) -> DataFrame:
     """Alerts for normalized streams against a gathered rule set.
@@ -201,12 +214,20 @@ def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "tex
     """
     extra = list(extra_cols or [])
     id_cols = STREAM_KEY + ["direction"] + extra
-    hits = literal_hits(streams, index, id_cols, text_col)
     entries = F.broadcast(index.entries_df().filter(header_may_fire(index.entries_df())))
+    entry = ["rule_file", "rule_no", "content_index"] if keep_entry else []
+    few = native_patterns(index)
+    if few is not None:
+        # A few literals and no regexes: the whole detection stays in native expressions.
+        spark = streams.sparkSession
+        occurrences = native_occurrences(
+            streams, text_col, spark.createDataFrame([(p,) for p in few], "p string"), id_cols)
+        return (occurrences.join(entries, "pattern").filter(header_fits())
+                           .select(*ALERT_COLUMNS, *extra, *entry))
+    hits = literal_hits(streams, index, id_cols, text_col)
     joined = hits.join(entries, "pattern")
     fired = joined.filter(header_fits() & (~F.col("has_regex")
                                            | F.array_contains(F.col("regex_ok"), F.col("sid"))))
-    entry = ["rule_file", "rule_no", "content_index"] if keep_entry else []
     return fired.select(
         *STREAM_KEY, "direction", "sid", "msg", "pattern",
         F.explode("starts").alias("start_pos"), *extra, *entry,
