@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmatch.operators.flows import STREAM_KEY
+from flowmatch.operators.flows import FLOW_KEY, STREAM_KEY, flow_keys
 
 FEED_COLUMNS = ["sid", "msg", "pattern", "src", "dst", "direction"]
 
@@ -89,3 +89,14 @@ def first_emissions(alerts: DataFrame) -> DataFrame:
     carried = ["packet_no", "ts"] + [c for c in alerts.columns if c not in key + ["packet_no", "ts"]]
     return (alerts.groupBy(*key).agg(F.min(F.struct(*carried)).alias("_first"))
                   .select(*key, *[F.col(f"_first.{c}").alias(c) for c in carried]))
+
+
+def alerted_connections(alerts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Connections that raised at least one alert, for triage: per connection the number of
+    alerts and of distinct sids, beside its traffic summary (see ``flow_summary``)."""
+    keyed = flow_keys(alerts)
+    per_connection = keyed.groupBy(*FLOW_KEY).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("sid").alias("sids"))
+    return per_connection.join(summary, FLOW_KEY).select(
+        *FLOW_KEY, "alerts", "sids", "segments", "payload_bytes", "duplicate_bytes", "gaps",
+        "first_ts", "last_ts")

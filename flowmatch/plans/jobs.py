@@ -274,6 +274,14 @@ def alert_totals_by_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.alert_totals_by_rule(alerts)
 
 
+def alerted_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connections of the segments table that raised alerts, with their traffic summary."""
+    segments = read_segments(spark, base_dir)
+    alerts = B.scan_segments(segments, read_rule_feeds(spark, base_dir),
+                             _out(spark, "alerted_connections"))
+    return A.alerted_connections(alerts, FL.flow_summary(segments))
+
+
 # ---- live ----------------------------------------------------------------------------------
 
 def stream_reassemble_job(spark: SparkSession, base_dir: str) -> DataFrame:

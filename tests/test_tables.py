@@ -59,3 +59,22 @@ def test_streams_rules_and_alerts_against_model(spark, data_dir, scale):
     expected = collections.Counter(BF.detect({k: (v[0], got[k][3]) for k, v in model.items()}, accepted))
     alerts = collections.Counter(tuple(x) for x in D.detect(streams, rules).collect())
     assert alerts == expected
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_alerted_connections_against_alerts_and_summary(spark, data_dir, scale):
+    from flowmatch.plans import jobs
+    b = base(data_dir, scale)
+    got = {tuple(r[:5]): tuple(r[5:]) for r in jobs.alerted_connections_job(spark, b).collect()}
+    streams = FL.normalize_streams(FL.reassemble_streams(read_segments(spark, b)))
+    rules = R.accepted_rules(R.parse_rules(R.read_rules(read_rule_feeds(spark, b))))
+    counts, sids = collections.Counter(), collections.defaultdict(set)
+    for a in D.detect(streams, rules).collect():
+        key, _ = BF.flow_key(a["src_ip"], a["src_port"], a["dst_ip"], a["dst_port"])
+        counts[(a["capture_id"],) + key] += 1
+        sids[(a["capture_id"],) + key].add(a["sid"])
+    summary = {tuple(r[:5]): r for r in FL.flow_summary(read_segments(spark, b)).collect()}
+    want = {k: (n, len(sids[k]), summary[k]["segments"], summary[k]["payload_bytes"],
+                summary[k]["duplicate_bytes"], summary[k]["gaps"], summary[k]["first_ts"],
+                summary[k]["last_ts"]) for k, n in counts.items()}
+    assert got == want
