@@ -206,7 +206,8 @@ def native_patterns(index: RuleIndex, max_patterns: int = NATIVE_MAX_PATTERNS) -
 
 
 def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "text",
-                      extra_cols: list[str] | None = None, keep_entry: bool = False) -> DataFrame:
+                      extra_cols: list[str] | None = None, keep_entry: bool = False,
+                      native_max_patterns: int = NATIVE_MAX_PATTERNS) -> DataFrame:
     """Alerts for normalized streams against a gathered rule set.
 
     ``extra_cols`` are carried from the stream rows to its alerts; ``keep_entry`` also keeps the
@@ -216,7 +217,7 @@ def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "tex
     id_cols = STREAM_KEY + ["direction"] + extra
     entries = F.broadcast(index.entries_df().filter(header_may_fire(index.entries_df())))
     entry = ["rule_file", "rule_no", "content_index"] if keep_entry else []
-    few = native_patterns(index)
+    few = native_patterns(index, native_max_patterns)
     if few is not None:
         # A few literals and no regexes: the whole detection stays in native expressions.
         spark = streams.sparkSession

@@ -77,6 +77,23 @@ def test_sample_rules_and_offsets(spark):
     assert got == [(1001, "union select", 12, 24)]
 
 
+@pytest.mark.parametrize("native_max_patterns", [0, 16])
+def test_sample_rules_on_both_search_plans(spark, native_max_patterns):
+    # Made-up requests for the test: overlapping and repeated hits, a hit at offset 0, a reply.
+    segs = segments_df(spark, [
+        ("10.0.0.1", 12345, "10.0.0.2", 80, 1, b"UNION SELECT * FROM t -- -- x%20or%201=1"),
+        ("10.0.0.2", 80, "10.0.0.1", 12345, 1, b"; drop table x; DROP TABLE y"),
+        ("10.0.0.3", 5555, "10.0.0.2", 8080, 1, b"union select"),
+    ])
+    streams = FL.normalize_streams(FL.reassemble_streams(segs))
+    index = D.RuleIndex.from_rules(rules_from_text(spark, SAMPLE_RULES_TEXT, SAMPLE_RULES_FILE))
+    got = sorted(tuple(r) for r in D.detect_with_index(
+        streams, index, native_max_patterns=native_max_patterns).collect())
+    assert [(r[6], r[8], r[9], r[10]) for r in got] == [
+        (1001, "union select", 0, 12), (1002, " or 1=1", 29, 36), (1004, "-- ", 22, 25),
+        (1004, "-- ", 25, 28), (1006, "select * from", 6, 19)]
+
+
 def test_alert_layouts(spark):
     segs = segments_df(spark, [("10.0.0.1", 12345, "10.0.0.2", 80, 1, b"GET /test UNION SELECT something")])
     streams = FL.normalize_streams(FL.reassemble_streams(segs))
