@@ -9,8 +9,15 @@ Stitching a direction: order its non-empty segments by sequence number, ties by
 (``packet_no``); each segment contributes only its bytes past the largest ``seq + length`` seen
 before it. The lower sequence number wins overlaps, gaps close with no filler, repeats and
 retransmissions add nothing, and wraparound is ignored (connections that reuse endpoints
-merge). That cursor is a running maximum, so stitching is one window plus one ordered
-aggregate, and both run on one hash exchange by connection key.
+merge). That cursor is a running maximum, so stitching is a window plus an ordered aggregate.
+
+A single connection may carry a large share of all traffic, so a direction is not sorted in one
+task: its segments are split into ranges of sequence space (``2**SEQ_RANGE_BITS`` numbers each)
+and each range is stitched on its own task; a direction's stream is its ranges' pieces in range
+order. Only a segment that reaches past the start of a later range can trim bytes there, so
+such a segment also sends a payload-free row carrying its end into every range it reaches.
+Those rows sort before the range's own segments, and one window per range gives every segment
+its exact trim, with a single scan and a single exchange of the payload.
 """
 
 from __future__ import annotations
@@ -42,39 +49,69 @@ def flow_keys(segments: DataFrame) -> DataFrame:
     )
 
 
-def _with_pieces(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Cut every non-empty segment down to the bytes it adds to its direction's stream."""
-    w = (Window.partitionBy(*group_cols).orderBy("seq", "packet_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seg_len = F.length("payload")
-    covered = F.max(F.col("seq") + seg_len).over(w)
-    skip = F.greatest(F.coalesce(covered - F.col("seq"), F.lit(0)), F.lit(0))
+SEQ_RANGE_BITS = 20
+
+
+def covered_before(keyed: DataFrame, group_cols: list[str],
+                   range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
+    """Non-empty segments with their sequence ``_range`` and ``covered``: the largest
+    ``seq + length`` before each one in its group's ``(seq, packet_no)`` order among the
+    segments of its range and those of earlier ranges that reach into it.
+
+    ``covered`` equals the full running maximum whenever that maximum reaches the segment's
+    range, so the bytes a segment adds are exact. It is null when nothing before the segment
+    reaches its range (the group's first segment, or one after a gap over a range boundary).
+    Rows are hash-partitioned by group and range, so a hot group spreads over its ranges.
+    """
+    end = F.col("seq") + F.length("payload")
+    own = F.shiftright("seq", range_bits)
+    rows = keyed.select("*", end.alias("_end"), own.alias("_own"),
+                        F.explode(F.sequence(own, F.shiftright(end, range_bits))).alias("_range"))
+    carry = F.col("_range") != F.col("_own")
+    cols = [c for c in keyed.columns if c != "payload"]
+    rows = rows.select(*cols, F.when(carry, F.lit(None)).otherwise(F.col("payload")).alias("payload"),
+                       "_end", "_range", carry.alias("_carry"))
+    part = group_cols + ["_range"]
+    before = (Window.partitionBy(*part).orderBy("seq", "packet_no")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (rows.repartition(*part)
+                .withColumn("covered", F.max("_end").over(before))
+                .filter(~F.col("_carry"))
+                .drop("_end", "_carry"))
+
+
+def _skip() -> Column:
+    return F.greatest(F.coalesce(F.col("covered") - F.col("seq"), F.lit(0)), F.lit(0))
+
+
+def _stitched(keyed: DataFrame, group_cols: list[str],
+              range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
+    """One row per group with its stitched bytes and the number of segments used.
+
+    Groups always include the connection key; the range pieces are brought together by
+    connection, so a later per-connection step needs no further exchange.
+    """
+    seg_len, skip = F.length("payload"), _skip()
     piece = F.when(skip < seg_len, F.substring("payload", (skip + 1).cast("int"),
                                                (seg_len - skip).cast("int"))
                    ).otherwise(F.lit(b"").cast("binary"))
-    return keyed.withColumn("piece", piece)
-
-
-def _stitched(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
-    """One row per group with its stitched bytes and the number of segments used."""
-    pieces = _with_pieces(keyed, group_cols)
-    return pieces.groupBy(*group_cols).agg(
-        F.expr("listagg(piece) WITHIN GROUP (ORDER BY seq, packet_no)").alias("payload"),
-        F.count(F.lit(1)).alias("n_segments"),
+    ranges = covered_before(keyed, group_cols, range_bits).withColumn("piece", piece).groupBy(
+        *group_cols, "_range").agg(
+        F.expr("listagg(piece) WITHIN GROUP (ORDER BY seq, packet_no)").alias("_piece"),
+        F.count(F.lit(1)).alias("_n"))
+    return ranges.repartition(*FLOW_KEY).groupBy(*group_cols).agg(
+        F.expr("listagg(_piece) WITHIN GROUP (ORDER BY _range)").alias("payload"),
+        F.sum("_n").alias("n_segments"),
     )
 
 
 def keyed_segments(segments: DataFrame) -> DataFrame:
-    """All segments with their connection key, hash-partitioned by that key.
-
-    Partitioning by the connection (not the direction) lets the stitching window, the
-    per-direction aggregate, the per-connection pivot and the time span share this one exchange.
-    """
-    return flow_keys(segments).repartition(*FLOW_KEY)
+    """All segments with their connection key and direction."""
+    return flow_keys(segments)
 
 
 def payload_segments(segments: DataFrame) -> DataFrame:
-    """Keyed segments that carry payload, on the connection-key partitioning."""
+    """Keyed segments that carry payload."""
     return keyed_segments(segments).filter(F.length("payload") > 0)
 
 
@@ -95,14 +132,17 @@ def _as_sender_receiver(df: DataFrame) -> DataFrame:
     )
 
 
-def reassemble_directions(segments: DataFrame) -> DataFrame:
+def reassemble_directions(segments: DataFrame, range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
     """Stitched bytes per connection direction, keyed by the connection key and ``direction``."""
-    return _stitched(payload_segments(segments), DIRECTED_KEY)
+    return _stitched(payload_segments(segments), DIRECTED_KEY, range_bits)
 
 
-def reassemble_streams(segments: DataFrame) -> DataFrame:
-    """One row per connection direction with payload: sender, receiver, stitched bytes."""
-    return _as_sender_receiver(reassemble_directions(segments)).select(
+def reassemble_streams(segments: DataFrame, range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
+    """One row per connection direction with payload: sender, receiver, stitched bytes.
+
+    ``range_bits`` sets the sequence space stitched per task (``2**range_bits`` numbers).
+    """
+    return _as_sender_receiver(reassemble_directions(segments, range_bits)).select(
         *STREAM_KEY, "direction", "payload", "n_segments")
 
 
@@ -170,21 +210,21 @@ def session_streams(segments: DataFrame, idle_timeout: float = 120.0) -> DataFra
 
 def flow_summary(segments: DataFrame) -> DataFrame:
     """Per connection: segments, payload bytes, stitched bytes, duplicated bytes, gaps, time span."""
-    keyed = payload_segments(segments)
-    w = (Window.partitionBy(*DIRECTED_KEY).orderBy("seq", "packet_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    covered = F.max(F.col("seq") + F.length("payload")).over(w)
-    skip = F.greatest(F.coalesce(covered - F.col("seq"), F.lit(0)), F.lit(0))
-    added = F.greatest(F.length("payload") - skip, F.lit(0))
-    is_gap = F.when(covered.isNotNull() & (F.col("seq") > covered), 1).otherwise(0)
-    per_seg = keyed.select(*FLOW_KEY, F.length("payload").alias("n"),
-                           added.alias("added"), is_gap.alias("gap"))
-    totals = per_seg.groupBy(*FLOW_KEY).agg(
+    ranged = covered_before(payload_segments(segments), DIRECTED_KEY)
+    added = F.greatest(F.length("payload") - _skip(), F.lit(0))
+    # A segment starts a gap when it begins past everything before it. With a known cover that
+    # is seq > covered; with no cover in reach, every segment but its direction's first one.
+    past = F.when(F.col("covered").isNotNull() & (F.col("seq") > F.col("covered")), 1).otherwise(0)
+    uncovered = F.when(F.col("covered").isNull(), 1).otherwise(0)
+    per_direction = ranged.groupBy(*DIRECTED_KEY).agg(
         F.count(F.lit(1)).alias("segments"),
-        F.sum("n").cast("bigint").alias("payload_bytes"),
-        F.sum("added").cast("bigint").alias("stream_bytes"),
-        F.sum("gap").cast("bigint").alias("gaps"),
+        F.sum(F.length("payload")).alias("payload_bytes"),
+        F.sum(added).alias("stream_bytes"),
+        (F.sum(past) + F.sum(uncovered) - 1).alias("gaps"),
     )
+    totals = per_direction.groupBy(*FLOW_KEY).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("segments", "payload_bytes", "stream_bytes",
+                                                      "gaps")])
     span = _time_span(segments)
     return (totals.join(span, FLOW_KEY, "left")
                   .select(*FLOW_KEY, "segments", "payload_bytes", "stream_bytes",

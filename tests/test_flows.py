@@ -75,3 +75,44 @@ def test_flow_summary_counts_duplicates_and_gaps(spark):
     r = FL.flow_summary(segments_df(spark, rows)).first()
     assert (r["segments"], r["payload_bytes"], r["stream_bytes"], r["duplicate_bytes"], r["gaps"]) == \
         (3, 6, 4, 2, 1)
+
+
+@pytest.mark.parametrize("range_bits", [0, 3, 20])
+def test_stitching_across_sequence_ranges(spark, range_bits):
+    import random
+    import bruteforce as BF
+    rng = random.Random(range_bits + 5)
+    rows = []
+    for conn in range(6):
+        base = rng.choice([0, 2**32 - 40, rng.randrange(2**32)])
+        for i in range(rng.randint(1, 25)):
+            seq = base + rng.randint(0, 60)
+            data = bytes(rng.choice(b"abcxyz") for _ in range(rng.randint(0, 9)))
+            src = ("10.0.0.1", 1000 + conn) if rng.random() < 0.6 else ("10.0.0.2", 80)
+            dst = ("10.0.0.2", 80) if src[0] == "10.0.0.1" else ("10.0.0.1", 1000 + conn)
+            rows.append((src[0], src[1], dst[0], dst[1], seq, data, rng.randint(1, 40)))
+    rows += rows[:5]  # repeated rows change nothing but the count
+    df = segments_df(spark, rows)
+    got = {tuple(r[:5]): (r["direction"], bytes(r["payload"]), r["n_segments"])
+           for r in FL.reassemble_streams(df, range_bits=range_bits).collect()}
+    model = BF.streams_of([r.asDict() for r in df.collect()])
+    assert got == model
+
+
+@pytest.mark.parametrize("range_bits", [0, 3, 20])
+def test_summary_gaps_across_sequence_ranges(spark, range_bits, monkeypatch):
+    import random
+    rng = random.Random(range_bits + 17)
+    rows = []
+    for i in range(60):
+        seq = rng.choice([0, 7, 8, 16, 30]) + rng.randint(0, 12)
+        rows.append(("10.0.0.1", 1000, "10.0.0.2", 80, seq, b"x" * rng.randint(0, 6), rng.randint(1, 99)))
+    df = segments_df(spark, rows)
+    want_gaps, covered = 0, None
+    for seq, _pno, data in sorted(((r[4], r[6], r[5]) for r in rows if r[5]), key=lambda t: t[:2]):
+        if covered is not None and seq > covered:
+            want_gaps += 1
+        covered = seq + len(data) if covered is None else max(covered, seq + len(data))
+    monkeypatch.setattr(FL, "covered_before", lambda k, g, b=range_bits, f=FL.covered_before: f(k, g, b))
+    got = FL.flow_summary(df).collect()
+    assert [r["gaps"] for r in got] == [want_gaps]
