@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -82,4 +81,4 @@ def is_local_fs(path: str) -> bool:
 
 
 __all__ = ["build_session", "ensure_utc", "checkpoint_root", "scratch_path", "path_exists",
-           "local_path", "is_local_fs", "RECOMMENDED_CONF", "os"]
+           "local_path", "is_local_fs", "RECOMMENDED_CONF"]
