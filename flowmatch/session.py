@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC timestamps, adaptive execution (runtime coalescing and
 # skew splitting of shuffle partitions, runtime broadcast of small join sides), Arrow transfer
-# for the Python stages.
+# for the Python stages. Stitched streams are small in bytes but costly to scan, so a small
+# shuffle is not coalesced below 64 KB per partition, keeping every core busy; large shuffles
+# are still sized by the advisory partition size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
