@@ -116,3 +116,17 @@ def test_summary_gaps_across_sequence_ranges(spark, range_bits, monkeypatch):
     monkeypatch.setattr(FL, "covered_before", lambda k, g, b=range_bits, f=FL.covered_before: f(k, g, b))
     got = FL.flow_summary(df).collect()
     assert [r["gaps"] for r in got] == [want_gaps]
+
+
+def test_flow_state_size_per_bucket(spark):
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    at = lambda s: t0 + dt.timedelta(seconds=s)
+    rows = [("10.0.0.1", 1000, "10.0.0.2", 80, 1, b"x" * 10, 1, at(0)),
+            ("10.0.0.1", 1000, "10.0.0.2", 80, 11, b"y" * 5, 2, at(30)),
+            ("10.0.0.3", 2000, "10.0.0.2", 80, 1, b"z" * 7, 3, at(70))]
+    got = [(r["bucket_start"], r["flows_held"], r["segments_held"], r["bytes_held"])
+           for r in FL.flow_state_size(segments_df(spark, rows)).orderBy("bucket_start").collect()]
+    # A session is held from its first segment until 120 s after its last: A over buckets
+    # 0-2 (15 bytes in 2 segments from bucket 0), B over buckets 1-3 (7 bytes).
+    assert [g[1:] for g in got] == [(1, 2, 15), (2, 3, 22), (2, 3, 22), (1, 1, 7)]
+    assert [(g[0] - got[0][0]).total_seconds() for g in got] == [0, 60, 120, 180]

@@ -57,3 +57,32 @@ def test_live_detection_repeats_and_restart(spark):
         L.live_detect(spark.readStream.schema(schema).parquet(f"{base}/in"), lambda: index, out)
         got = L.live_alerts(spark, out).collect()
         assert sorted((r["packet_no"], r["sid"]) for r in got) == [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (4, 1), (4, 2)]
+
+
+def test_rules_reload_between_micro_batches(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    feeds_dir = f"{base}/feeds"
+
+    def write_feeds(body):
+        spark.createDataFrame([("r", T0, body)], "rule_file string, fetched_at timestamp, body string") \
+             .write.mode("overwrite").parquet(feeds_dir)
+
+    def segments(port, pno):
+        return segments_df(spark, [(C[0], port, S[0], S[1], 1, b"alpha beta", pno, T0)])
+
+    schema = segments(1, 1).schema
+    write_feeds('alert tcp any any -> any 80 (msg:"a"; content:"alpha"; sid:1;)')
+    segments(1111, 1).write.parquet(f"{base}/in/part1")
+    rules = L.ReloadingRules(spark, lambda: spark.read.parquet(feeds_dir), f"{base}/rules")
+    out = f"{base}/out"
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{base}/in")
+    L.live_detect(stream(), rules, out)
+    assert rules.version == 1
+
+    # The feed changes while the job is stopped between micro-batches; new traffic arrives.
+    write_feeds('alert tcp any any -> any 80 (msg:"b"; content:"beta"; sid:2;)')
+    segments(2222, 2).write.parquet(f"{base}/in/part2")
+    L.live_detect(stream(), rules, out)
+    assert rules.version == 2
+    got = sorted((r["src_port"], r["sid"], r["pattern"]) for r in L.live_alerts(spark, out).collect())
+    assert got == [(1111, 1, "alpha"), (2222, 2, "beta")]
