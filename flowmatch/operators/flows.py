@@ -179,25 +179,53 @@ def normalize_streams(streams: DataFrame, to_lower: bool = True) -> DataFrame:
     return streams.withColumn("text", normalize_payload(F.col("payload"), to_lower=to_lower))
 
 
-def expire_idle_flows(segments: DataFrame, idle_timeout: float = 120.0) -> DataFrame:
+TIME_RANGE_SECONDS = 3600
+
+
+def expire_idle_flows(segments: DataFrame, idle_timeout: float = 120.0,
+                      range_seconds: float = TIME_RANGE_SECONDS) -> DataFrame:
     """Assign every non-empty segment the start of its idle-separated session.
 
     Per connection (both directions share one clock), segments ordered by ``ts`` then
     ``packet_no``; a gap strictly longer than ``idle_timeout`` seconds starts a new session, so a
     gap of exactly the timeout stays in one. Keeps every input column and adds the connection
     key, ``direction`` and ``session_start``.
+
+    A connection is split into time ranges of ``range_seconds`` (at least the timeout), each
+    ordered on its own task. A segment's predecessor lies in its range, or within the timeout
+    before the range starts; segments that close to the next range also send a payload-free row
+    there, so the gap test is exact in one window. A segment with no session opened yet in its
+    range continues the latest session opened in an earlier range, a running maximum over a
+    small table with one row per range.
     """
+    timeout_us = int(round(idle_timeout * 1_000_000))
+    range_us = max(int(round(range_seconds * 1_000_000)), timeout_us, 1)
     keyed = payload_segments(segments)
-    order = Window.partitionBy(*FLOW_KEY).orderBy("ts", "packet_no")
-    micros = F.unix_micros("ts")
-    gap = micros - F.lag(micros).over(order)
-    new_session = F.when(gap.isNull() | (gap > F.lit(int(round(idle_timeout * 1_000_000)))), 1).otherwise(0)
-    marked = keyed.withColumn("_new", new_session)
+    us = F.unix_micros("ts")
+    own = F.floor(us / F.lit(range_us)).cast("bigint")
+    reach = F.floor((us + F.lit(timeout_us)) / F.lit(range_us)).cast("bigint")
+    rows = keyed.select("*", us.alias("_us"), own.alias("_own"),
+                        F.explode(F.sequence(own, reach)).alias("_range"))
+    carry = F.col("_range") != F.col("_own")
+    cols = [c for c in keyed.columns if c != "payload"]
+    rows = rows.select(*cols, F.when(carry, F.lit(None)).otherwise(F.col("payload")).alias("payload"),
+                       "_us", "_range", carry.alias("_carry"))
+    part = FLOW_KEY + ["_range"]
+    order = Window.partitionBy(*part).orderBy("ts", "packet_no")
+    gap = F.col("_us") - F.lag("_us").over(order)
+    opens = gap.isNull() | (gap > F.lit(timeout_us))
+    marked = (rows.repartition(*part)
+                  .withColumn("_opened", F.when(opens, F.col("ts")))
+                  .filter(~F.col("_carry")))
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sessions = marked.withColumn(
-        "session_start",
-        F.max(F.when(F.col("_new") == 1, F.col("ts"))).over(running))
-    return sessions.drop("_new")
+    local = marked.withColumn("_local", F.max("_opened").over(running))
+    earlier = (Window.partitionBy(*FLOW_KEY).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (local.groupBy(*part).agg(F.max("_opened").alias("_last"))
+                    .select(*part, F.max("_last").over(earlier).alias("_before")))
+    return (local.join(carried, part)
+                 .withColumn("session_start", F.coalesce("_local", "_before"))
+                 .drop("_us", "_range", "_carry", "_opened", "_local", "_before"))
 
 
 def session_streams(segments: DataFrame, idle_timeout: float = 120.0) -> DataFrame:

@@ -130,3 +130,37 @@ def test_flow_state_size_per_bucket(spark):
     # 0-2 (15 bytes in 2 segments from bucket 0), B over buckets 1-3 (7 bytes).
     assert [g[1:] for g in got] == [(1, 2, 15), (2, 3, 22), (2, 3, 22), (1, 1, 7)]
     assert [(g[0] - got[0][0]).total_seconds() for g in got] == [0, 60, 120, 180]
+
+
+@pytest.mark.parametrize("range_seconds", [5, 7, 3600])
+def test_idle_sessions_across_time_ranges(spark, range_seconds):
+    import random
+    rng = random.Random(range_seconds)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows, pno = [], 0
+    for conn in range(4):
+        t = rng.randint(0, 30)
+        for _ in range(rng.randint(1, 30)):
+            t += rng.choice([0, 1, 2, 5, 5, 6, 9, 40])  # gaps below, at and above the timeout
+            pno += 1
+            src = ("10.0.0.1", 1000 + conn) if rng.random() < 0.5 else ("10.0.0.2", 80)
+            dst = ("10.0.0.2", 80) if src[0] == "10.0.0.1" else ("10.0.0.1", 1000 + conn)
+            rows.append((src[0], src[1], dst[0], dst[1], 1, b"x", pno, t0 + dt.timedelta(seconds=t)))
+    rows += rows[:3]  # repeated rows share their session
+    got = sorted((r["packet_no"], r["session_start"]) for r in
+                 FL.expire_idle_flows(segments_df(spark, rows), idle_timeout=5,
+                                      range_seconds=range_seconds).collect())
+    want = []
+    by_conn = {}
+    for r in rows:
+        key = tuple(sorted([(r[0], r[1]), (r[2], r[3])]))
+        by_conn.setdefault(key, []).append(r)
+    for segs in by_conn.values():
+        start = prev = None
+        for r in sorted(segs, key=lambda r: (r[7], r[6])):
+            if prev is None or (r[7] - prev).total_seconds() > 5:
+                start = r[7]
+            prev = r[7]
+            want.append((r[6], start))
+    got = [(p, s.timestamp()) for p, s in got]
+    assert got == sorted((p, s.timestamp()) for p, s in want)
