@@ -81,7 +81,7 @@ def occurrence_batches(batches, *, text_col, id_cols, key, patterns_fn):
 def pattern_hit_batches(batches, *, text_col, id_cols, key, patterns_fn, regex_fn):
     """Yield one row per (text, distinct pattern found): id columns, ``pattern``, ``starts``
     and ``regex_ok``, the regex-bearing sids listed for that pattern whose regexes all match
-    the text. Each (text, sid) regex verdict is computed once."""
+    the text. Each (text, sid) regex outcome is computed once."""
     automaton = automaton_for(key, patterns_fn)
     regex_sids_by_pattern, regexes_by_sid = regex_fn()
     for batch in batches:
@@ -94,15 +94,15 @@ def pattern_hit_batches(batches, *, text_col, id_cols, key, patterns_fn, regex_f
                 found: dict = {}
                 for end, (pat, plen) in automaton.iter(text):
                     found.setdefault(pat, []).append(end - plen + 1)
-                verdicts: dict = {}
+                outcomes: dict = {}
                 for pat, pos in found.items():
                     ok = []
                     for sid in regex_sids_by_pattern.get(pat, ()):
-                        verdict = verdicts.get(sid)
-                        if verdict is None:
-                            verdict = search_all(text, regexes_by_sid[sid])
-                            verdicts[sid] = verdict
-                        if verdict:
+                        outcome = outcomes.get(sid)
+                        if outcome is None:
+                            outcome = search_all(text, regexes_by_sid[sid])
+                            outcomes[sid] = outcome
+                        if outcome:
                             ok.append(sid)
                     rows.append(i)
                     pats.append(pat)

@@ -31,7 +31,7 @@ def test_cases(spark, payload, text):
     assert normalized(spark, [payload]) == [text]
 
 
-def reference(payload: bytes, to_lower: bool) -> str:
+def stdlib_normalize(payload: bytes, to_lower: bool) -> str:
     s = payload.decode("latin-1")
     if "%" in s:
         s = urllib.parse.unquote(s)
@@ -45,7 +45,7 @@ def test_random_payloads_match_standard_library(spark):
     payloads = [b"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
     for to_lower in (True, False):
         got = normalized(spark, payloads, to_lower)
-        bad = [(p, g) for p, g in zip(payloads, got) if g != reference(p, to_lower)]
+        bad = [(p, g) for p, g in zip(payloads, got) if g != stdlib_normalize(p, to_lower)]
         assert not bad, bad[:5]
 
 
