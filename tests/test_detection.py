@@ -1,4 +1,7 @@
-"""Detection semantics on single streams, and the output layouts."""
+"""Detection semantics on single streams, and the output layouts.
+
+The requests, attack strings and rules are made up for the tests.
+"""
 
 import pytest
 

@@ -1,4 +1,7 @@
-"""Live reassembly and detection, run as Structured Streaming over files in a folder."""
+"""Live reassembly and detection, run as Structured Streaming over files in a folder.
+
+The segments, payloads and rules are made up for the tests.
+"""
 
 import datetime as dt
 import tempfile

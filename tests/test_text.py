@@ -1,4 +1,7 @@
-"""Payload normalization equals Latin-1 decoding, one pass of unquote, then lower()."""
+"""Payload normalization equals Latin-1 decoding, one pass of unquote, then lower().
+
+The payloads, malformed percent-encoding included, are made up for the tests.
+"""
 
 import random
 import urllib.parse
