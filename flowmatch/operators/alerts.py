@@ -100,3 +100,19 @@ def alerted_connections(alerts: DataFrame, summary: DataFrame) -> DataFrame:
     return per_connection.join(summary, FLOW_KEY).select(
         *FLOW_KEY, "alerts", "sids", "segments", "payload_bytes", "duplicate_bytes", "gaps",
         "first_ts", "last_ts")
+
+
+SESSION_ALERT_KEY = ["capture_id", "session_start", "src_ip", "src_port", "dst_ip", "dst_port",
+                     "direction", "sid"]
+
+
+def session_alert_totals(alerts: DataFrame) -> DataFrame:
+    """Per idle-separated session, stream direction and sid (alerts of ``scan_sessions``): the
+    rule's message, the number of alerts, distinct patterns, and the first and last offset."""
+    return alerts.groupBy(*SESSION_ALERT_KEY).agg(
+        F.max("msg").alias("msg"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_distinct("pattern").alias("patterns"),
+        F.min("start_pos").alias("first_start"),
+        F.max("end_pos").alias("last_end"),
+    )

@@ -282,6 +282,13 @@ def alerted_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.alerted_connections(alerts, FL.flow_summary(segments))
 
 
+def session_alert_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert totals per idle-separated session, direction and rule of the segments table."""
+    alerts = B.scan_sessions(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
+                             _out(spark, "session_alert_totals"))
+    return A.session_alert_totals(alerts)
+
+
 # ---- live ----------------------------------------------------------------------------------
 
 def stream_reassemble_job(spark: SparkSession, base_dir: str) -> DataFrame:
