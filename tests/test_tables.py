@@ -96,3 +96,36 @@ def test_session_alert_totals_against_session_alerts(spark, data_dir, scale):
     want = {k: (v[0]["msg"], len(v), len({a["pattern"] for a in v}), min(a["start_pos"] for a in v),
                 max(a["end_pos"] for a in v)) for k, v in groups.items()}
     assert got == want and len(want) > 0
+
+
+def test_ingest_jobs_rerun_without_duplicates(spark, data_dir):
+    from flowmatch.plans import batch as B
+    from flowmatch.plans import live as L
+    from flowmatch.session import scratch_path
+    from flowmatch.sources import pcap
+    from flowmatch.sources.tables import read_pcap_listing
+    b = base(data_dir, "sf0.001")
+
+    def rows(df, cols):
+        return collections.Counter(tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v
+                                         for v in r) for r in df.select(*cols).collect())
+
+    frame_cols = ["capture_id", "packet_no", "ts", "link_type", "frame"]
+    expected = rows(pcap.read_pcap(read_pcap_listing(spark, b)), frame_cols)
+    out = scratch_path(spark, "ingest-captures-test")
+    for _ in range(2):  # the second run finds every file already loaded
+        got = rows(B.ingest_capture_files(read_pcap_listing(spark, b), out), frame_cols)
+        assert got == expected
+
+    seg_cols = ["capture_id", "packet_no", "ts", "src_ip", "src_port", "dst_ip", "dst_port", "seq", "payload"]
+    once = rows(P.dedupe_records(P.frame_segments(read_frames(spark, b))), seg_cols)
+    assert max(once.values()) == 1
+    out = scratch_path(spark, "ingest-segments-test")
+    for _ in range(2):  # the batch job replaces its table; the live job resumes from its checkpoint
+        assert rows(B.ingest_segments(read_frames(spark, b), out), seg_cols) == once
+        assert rows(L.ingest_segments_stream(L.frames_stream(spark, b), out + "-live"), seg_cols) == once
+
+    out = scratch_path(spark, "ingest-rules-test")
+    first = rows(B.ingest_rule_feeds(read_rule_feeds(spark, b), out), ["rule_file", "rule_no", "sid"])
+    again = rows(B.ingest_rule_feeds(read_rule_feeds(spark, b), out), ["rule_file", "rule_no", "sid"])
+    assert first == again and max(first.values()) == 1
