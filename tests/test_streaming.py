@@ -89,3 +89,26 @@ def test_rules_reload_between_micro_batches(spark):
     assert rules.version == 2
     got = sorted((r["src_port"], r["sid"], r["pattern"]) for r in L.live_alerts(spark, out).collect())
     assert got == [(1111, 1, "alpha"), (2222, 2, "beta")]
+
+
+def test_alert_feed_and_counts_survive_a_restart(spark):
+    payloads = [b"GET /?q=select * from", b" t; drop table"]
+    rows, seq = [], 1
+    for i, p in enumerate(payloads):
+        rows.append((C[0], C[1], S[0], S[1], seq, p, i + 1, T0 + dt.timedelta(seconds=i)))
+        seq += len(p)
+    base = tempfile.mkdtemp(prefix="run-")
+    segments_df(spark, rows[:1]).write.parquet(f"{base}/in/a")
+    schema = segments_df(spark, rows).schema
+    index = RuleIndex.from_rules(rules_from_text(
+        spark, 'alert tcp any any -> any 80 (msg:"m"; content:"select * from"; nocase; sid:1;)', "r"))
+    outputs = {"feed": L.live_feed_output(), "counts": L.count_by_sid_output()}
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{base}/in")
+    L.live_detect(stream(), lambda: index, f"{base}/out", outputs=outputs)
+    segments_df(spark, rows[1:]).write.parquet(f"{base}/in/b")  # arrives while the job is stopped
+    for _ in range(2):  # resume, then resume again with nothing new
+        L.live_detect(stream(), lambda: index, f"{base}/out", outputs=outputs)
+        feed = [tuple(r) for r in L.live_alerts(spark, f"{base}/out", "feed").collect()]
+        assert sorted(feed) == [(1, "m", "select * from", "10.0.0.1:1234", "10.0.0.2:80", "a2b")] * 2
+        counts = L.live_alerts(spark, f"{base}/out", "counts").groupBy("sid").sum("alerts").collect()
+        assert [tuple(r) for r in counts] == [(1, 2)]
