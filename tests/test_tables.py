@@ -129,3 +129,15 @@ def test_ingest_jobs_rerun_without_duplicates(spark, data_dir):
     first = rows(B.ingest_rule_feeds(read_rule_feeds(spark, b), out), ["rule_file", "rule_no", "sid"])
     again = rows(B.ingest_rule_feeds(read_rule_feeds(spark, b), out), ["rule_file", "rule_no", "sid"])
     assert first == again and max(first.values()) == 1
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_alert_json_reads_back_to_the_alerts(spark, data_dir, scale):
+    from flowmatch.operators import alerts as A
+    from flowmatch.plans import jobs
+    b = base(data_dir, scale)
+    streams = FL.normalize_streams(FL.reassemble_streams(read_segments(spark, b)))
+    rules = R.accepted_rules(R.parse_rules(R.read_rules(read_rule_feeds(spark, b))))
+    want = collections.Counter(tuple(r)[1:] for r in D.detect(streams, rules).collect())
+    got = collections.Counter(tuple(r) for r in A.read_alert_json(jobs.alert_json_job(spark, b)).collect())
+    assert got == want and sum(want.values()) > 0
