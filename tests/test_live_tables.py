@@ -93,3 +93,24 @@ def test_live_detection_of_whole_table(spark, data_dir, scale):
     for alert, n in expected.items():
         want_by_sid[alert[6]] += n
     assert by_sid == dict(want_by_sid)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_live_alerts_kept_once_of_whole_table(spark, data_dir, scale):
+    b = folder(data_dir, scale)
+    events = growth_model(pq.read_table(f"{b}/tcp_segments.parquet").to_pylist())
+    feeds = pq.read_table(f"{b}/rule_feeds.parquet").to_pylist()
+    accepted = BF.rule_set([(f["rule_file"], f["body"]) for f in feeds])
+    first: dict = {}
+    for cap, a_ip, a_port, b_ip, b_port, d, start, pno, ts, _new, assembled in events:
+        ends = (a_ip, a_port, b_ip, b_port) if d == "a2b" else (b_ip, b_port, a_ip, a_port)
+        emitted = collections.Counter(
+            tuple(a) + (start,) for a in BF.detect({(cap,) + ends: (d, BF.normalize(assembled))}, accepted))
+        for alert, n in emitted.items():
+            if alert not in first or pno < first[alert][0]:
+                first[alert] = (pno, ts, n)  # n: content entries giving this alert
+    expected = collections.Counter()
+    for alert, (pno, ts, n) in first.items():
+        expected[alert + (pno, ts)] += n
+    got = collections.Counter(as_tuple(r) for r in jobs.live_alerts_once_job(spark, b).collect())
+    assert got == expected and sum(expected.values()) > 0
