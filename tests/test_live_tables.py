@@ -114,3 +114,19 @@ def test_live_alerts_kept_once_of_whole_table(spark, data_dir, scale):
         expected[alert + (pno, ts)] += n
     got = collections.Counter(as_tuple(r) for r in jobs.live_alerts_once_job(spark, b).collect())
     assert got == expected and sum(expected.values()) > 0
+
+
+def test_recent_alerts_of_whole_table(spark, data_dir):
+    b = folder(data_dir, "sf0.001")
+    events = growth_model(pq.read_table(f"{b}/tcp_segments.parquet").to_pylist())
+    feeds = pq.read_table(f"{b}/rule_feeds.parquet").to_pylist()
+    accepted = BF.rule_set([(f["rule_file"], f["body"]) for f in feeds])
+    alerts = []
+    for cap, a_ip, a_port, b_ip, b_port, d, start, pno, ts, _new, assembled in events:
+        ends = (a_ip, a_port, b_ip, b_port) if d == "a2b" else (b_ip, b_port, a_ip, a_port)
+        for alert in BF.detect({(cap,) + ends: (d, BF.normalize(assembled))}, accepted):
+            alerts.append((ts, pno) + tuple(alert))
+    alerts.sort(key=lambda a: a[2:])
+    alerts.sort(key=lambda a: (a[0], a[1]), reverse=True)
+    got = [as_tuple(r) for r in jobs.recent_alerts_job(spark, b).collect()]
+    assert len(alerts) > 100 and got == alerts[:100]
