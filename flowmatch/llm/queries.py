@@ -102,10 +102,11 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(column: str):
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
-              for kind in KINDS]
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     return find_personal_data(read_table(spark, base_dir, "documents")).select(
-        "doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+        "doc_id", *map(count, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
