@@ -14,6 +14,7 @@ if they stay apart and infinity otherwise, which leaves one finite path.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from math import inf
 
 import numpy as np
@@ -146,6 +147,12 @@ class PieceTransducer:
         return text[len(self.lead) if text.startswith(self.lead) else 0:].replace(SPACE, " ")
 
 
+@lru_cache(maxsize=1)
+def shared_transducer(path: str) -> PieceTransducer:
+    """One transducer for all tasks of a worker process, so that its words are encoded once."""
+    return PieceTransducer(path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id, n_pieces, ids (little-endian unsigned 32-bit) and round_trip of every whole text.
 
@@ -156,7 +163,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def encode(batches):
-        transducer = PieceTransducer(model_path)
+        transducer = shared_transducer(model_path)
         for part in text_slices(batches):
             texts = [text or "" for text in part.column("text").to_pylist()]
             rows = [transducer.encode(text) for text in texts]
@@ -176,7 +183,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     ship_package(encoded.sparkSession)
 
     def decode(batches):
-        transducer = PieceTransducer(model_path)
+        transducer = shared_transducer(model_path)
         for part in text_slices(batches, "ids"):
             ids, first = values_of(part.column("ids"), "<u4")
             ids = ids.tolist()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from flowmatch.llm.batches import binary_column, stored, text_slices, values_of
-from flowmatch.llm.token_ids import TokenEncoder
+from flowmatch.llm.token_ids import shared_encoder
 from flowmatch.workers import ship_package
 
 #: For each control byte, the byte counts of its four values.
@@ -59,7 +59,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None, dtype: s
     ship_package(docs.sparkSession)
 
     def encode(batches):
-        encoder = TokenEncoder(tokenizer_path, end_id)
+        encoder = shared_encoder(tokenizer_path, end_id)
         for part in text_slices(batches):
             ids, counts = encoder.encode(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(

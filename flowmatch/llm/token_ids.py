@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct words that an encoder remembers (about 150 MB); then it starts afresh.
-WORDS_KEPT = 700_000
+WORDS_KEPT = 600_000
 _SPACE_IN_BLANKS = re.compile(r"\s \s")
 
 
@@ -102,3 +103,9 @@ class TokenEncoder:
         is_tail[heads_at] = False
         out[is_tail] = self.ids[np.repeat(self.first[at] - total[:-1], length) + np.arange(total[-1])]
         return out, counts
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str, end_id: int | None) -> TokenEncoder:
+    """One encoder for all tasks of a worker process, so that its words are encoded once."""
+    return TokenEncoder(path, end_id)
