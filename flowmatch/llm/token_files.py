@@ -19,36 +19,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from flowmatch.llm.batches import binary_column, stored, text_slices, values_of
+from flowmatch.llm.classifiers import row_sums
 from flowmatch.llm.token_ids import shared_encoder
 from flowmatch.workers import ship_package
 
 #: For each control byte, the byte counts of its four values.
 SIZES = np.array([[1 + (control >> 2 * i & 3) for i in range(4)] for control in range(256)], np.uint8)
-#: For each byte count, the bits of a four-byte word that belong to the value.
-MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def encode_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Control bytes and coded bytes of unsigned 32-bit values."""
-    values = np.ascontiguousarray(values, np.uint32)
-    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    padded = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    padded[:len(values)] = extra
-    control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    coded = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.astype(np.uint8), coded
+def _kept(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Control bytes of each row, and which of their four-value places hold a value."""
+    groups = -(-counts // 4)
+    held, ends = np.ones(4 * int(groups.sum()), bool), 4 * np.cumsum(groups)
+    for place in (1, 2, 3):
+        held[ends[-counts % 4 >= place] - place] = False
+    return groups, held
 
 
-def decode_values(control: np.ndarray, coded: np.ndarray, count: int) -> np.ndarray:
-    """The inverse of ``encode_values``."""
-    sizes = SIZES[control].ravel()[:count]
+def encode_rows(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code rows of unsigned 32-bit values, ``counts`` in each.
+
+    Returns all control bytes with each row's number of them, then all coded bytes with theirs.
+    """
+    values = np.ascontiguousarray(values, "<u4")
+    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
+    groups, held = _kept(counts)
+    padded = np.zeros(len(held), np.uint8)
+    padded[held] = extra
+    control = padded[0::4] | padded[1::4] << 2 | padded[2::4] << 4 | padded[3::4] << 6
+    coded = values.view(np.uint8).reshape(-1, 4)[np.arange(4, dtype=np.uint8) <= extra[:, None]]
+    sizes = row_sums(extra, np.concatenate([[0], np.cumsum(counts)])) + counts
+    return control, groups, coded, sizes
+
+
+def decode_rows(control: np.ndarray, coded: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All values of rows that ``encode_rows`` coded."""
+    sizes = SIZES[control].ravel()[_kept(counts)[1]]
     begin = np.cumsum(sizes, dtype=np.int64) - sizes
     coded = np.concatenate([coded, np.zeros(3, np.uint8)])
-    words = coded[begin].astype(np.uint32)
+    values = coded[begin].astype(np.uint32)
     for place in (1, 2, 3):
         longer = np.flatnonzero(sizes > place)
-        words[longer] |= coded[begin[longer] + place].astype(np.uint32) << np.uint32(8 * place)
-    return words & MASKS[sizes]
+        values[longer] |= coded[begin[longer] + place].astype(np.uint32) << np.uint32(8 * place)
+    return values
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None, dtype: str) -> DataFrame:
@@ -106,21 +119,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         shard, start = TaskContext.get().partitionId(), 0
         for part in text_slices(batches, "ids"):
             ids, first = values_of(part.column("ids"), dtype)
-            ranks = rank_of[ids]
-            rows = [encode_values(ranks[a:b]) for a, b in zip(first[:-1], first[1:])]
             counts = np.diff(first)
+            control, groups, coded, sizes = encode_rows(rank_of[ids], counts)
             ends = start + np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(counts), shard, np.int32)), part.column("doc_id"),
                  pa.array(ends - counts), pa.array(counts),
-                 pa.array([control.tobytes() for control, _ in rows], pa.binary()),
-                 pa.array([coded.tobytes() for _, coded in rows], pa.binary())],
+                 binary_column(control, groups), binary_column(coded, sizes)],
                 names=["shard", "doc_id", "start", "n_tokens", "control", "coded"])
             start = int(ends[-1])
 
     (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", F.crc32("ids"))
      .mapInArrow(encode, "shard int, doc_id bigint, start bigint, n_tokens bigint, control binary, coded binary")
-     .write.parquet(f"{path}/documents"))
+     .write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -138,16 +149,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
 
     def decode(batches):
-        for batch in batches:
-            for part in text_slices([batch], "coded"):
-                rows = zip(part.column("control"), part.column("coded"), part.column("n_tokens").to_pylist())
-                ids = [id_of[decode_values(np.frombuffer(control.as_buffer(), np.uint8),
-                                           np.frombuffer(coded.as_buffer(), np.uint8), n)].tobytes()
-                       for control, coded, n in rows]
-                start = pc.add(part.column("start"), part.column("shard_start"))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), start, part.column("n_tokens"), pa.array(ids, pa.binary())],
-                    names=["doc_id", "start", "n_tokens", "ids"])
+        for part in text_slices(batches, "coded"):
+            counts = part.column("n_tokens").to_numpy()
+            ids = id_of[decode_rows(values_of(part.column("control"), np.uint8)[0],
+                                    values_of(part.column("coded"), np.uint8)[0], counts)]
+            start = pc.add(part.column("start"), part.column("shard_start"))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), start, part.column("n_tokens"), binary_column(ids, counts)],
+                names=["doc_id", "start", "n_tokens", "ids"])
 
     return (docs.join(F.broadcast(shards), "shard")
             .select("doc_id", "start", "n_tokens", "control", "coded", "shard_start")

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that an encoder remembers (about 150 MB); then it starts afresh.
-WORDS_KEPT = 600_000
-_SPACE_IN_BLANKS = re.compile(r"\s \s")
+#: Distinct words that an encoder remembers (about 200 MB); then it starts afresh.
+WORDS_KEPT = 1_000_000
 
 
 class _Numbers(dict):
@@ -32,8 +30,8 @@ class TokenEncoder:
 
     A byte-level pre-tokenizer never joins what stands before a single space to what follows it,
     so a text's ids are those of its first word and of its other words, each led by a space. Texts
-    with a space among other blanks, and files with a normalizer or another pre-tokenizer, are
-    encoded as a whole. Special tokens' strings inside a text are ordinary text.
+    with a space between other blanks or at the end, and all texts where the file has a normalizer or
+    another pre-tokenizer, are encoded as a whole. Special tokens' strings inside a text are ordinary text.
     """
 
     def __init__(self, path: str, end_id: int | None):
@@ -53,6 +51,7 @@ class TokenEncoder:
         self.words = _Numbers()
         self.ids = np.zeros(0, np.uint32)
         self.first = np.zeros(1, np.int64)
+        self.blank_ends = np.zeros((2, 0), bool)  # whether a word is empty or begins (ends) with a blank
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -65,6 +64,8 @@ class TokenEncoder:
         begins = np.flatnonzero(self.leads[ids])
         self.first = np.concatenate([self.first[:-1], len(self.ids) + begins, [len(self.ids) + len(ids)]])
         self.ids = np.concatenate([self.ids, ids])
+        ends = [[not word or word[at].isspace() for word in new] for at in (0, -1)]
+        self.blank_ends = np.concatenate([self.blank_ends, ends], 1)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts (null: none), each closed by the end id, and the count of each text."""
@@ -73,17 +74,26 @@ class TokenEncoder:
         rest: list[str] = []
         heads, sizes = [], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
-            text = text or ""
-            if self.by_word and not _SPACE_IN_BLANKS.search(text) and text[-1:] != " ":
-                head, *words = text.split(" ")
-                heads.append(head)
-                rest += words
-                sizes[row] = len(words)
-            else:
-                heads.append(text)
+            head, *words = text.split(" ") if text and self.by_word and text[-1] != " " else [text or ""]
+            heads.append(head)
+            rest += words
+            sizes[row] = len(words)
         at = np.fromiter(map(self.words.__getitem__, rest), np.int64, len(rest))
         if self.words.new:
             self._learn()
+        # a space between blanks belongs to their run: such texts are encoded as a whole
+        ends = np.cumsum(sizes)
+        begins = ends[sizes > 0] - sizes[sizes > 0]
+        after_blank = np.concatenate([[False], self.blank_ends[1][at][:-1]])[:len(at)]
+        after_blank[begins] = [head[-1:].isspace() for head, n in zip(heads, sizes) if n]
+        mixed = np.unique(np.searchsorted(ends, np.flatnonzero(after_blank & self.blank_ends[0][at]), side="right"))
+        if len(mixed):
+            keep = np.ones(len(texts), bool)
+            keep[mixed] = False
+            at = at[np.repeat(keep, sizes)]
+            sizes[mixed] = 0
+            for row in mixed:
+                heads[row] = texts[row]
         head_ids = self._whole(heads)
         head_size = np.fromiter(map(len, head_ids), np.int64, len(texts))
         length = self.first[at + 1] - self.first[at]
