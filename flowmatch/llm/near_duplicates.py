@@ -4,13 +4,15 @@ Two sets that overlap by 75 % share one of the first quarter of their shingles,
 order the shingles are put. Rare shingles come first in that order, so passages that many documents
 share bring hardly any candidates. The work then goes in two steps:
 
-1. Each set is compared with one likely relative, found by minimum hashes. This links nearly all
-   copies of large groups by one comparison each.
+1. Each set is compared with one likely relative: of those that share minimum hashes, one with many
+   frequent shingles, which is the text that the others of a large group were made from. This links
+   nearly all copies of large groups by one comparison each.
 2. All remaining links lie between different groups of step 1. Shared leading shingles give the pairs
-   of groups, and their members are compared where sizes allow.
+   of groups.
 
-A comparison first bounds the overlap by the sets' bitmaps, whose width follows the set's size, and
-counts the real overlap of the sorted sets only where the bound allows a link.
+Groups meet as tiles: blocks of up to some hundred sets of similar size, with a bitmap for each set. The
+bitmaps bound the overlap of every two sets from above inside the task, and only pairs that may link
+leave it, to be decided by the real overlap of their sorted sets.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmatch.llm.batches import stored, text_slices
+from flowmatch.llm.batches import stored, text_slices, values_of
 from flowmatch.llm.shingles import shingle_sets
 from flowmatch.llm.words import mixed
 from flowmatch.workers import ship_package
@@ -30,6 +32,8 @@ from flowmatch.workers import ship_package
 ANCHORS = 8
 #: Frequent shingles that the common order knows; the order only matters for speed.
 FREQUENT = 1 << 18
+#: Sets in a tile, on average, where a group has more.
+TILE = 512
 #: Rows of (id, id) that may be broadcast; larger tables are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 _SEEDS = np.random.default_rng(77).integers(1, 2**63, ANCHORS, dtype=np.uint64)
@@ -94,27 +98,36 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], found.column("n").to_numpy()[order]
 
 
-def bitmap(shingles: np.ndarray) -> np.ndarray:
-    """Bits hit by the shingles' hashes: two to four bits wide for each shingle, 64 at least."""
-    width = max(64, 2 << int(len(shingles)).bit_length())
+def size_band(n: int, percent: int) -> int:
+    """Number of the band of a set size; sets that can link lie in the same or in neighbouring bands."""
+    return int(np.log(n) / np.log(100 / percent) + 1e-9)
+
+
+def bitmap(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Bits hit by the shingles' hashes, as 64-bit words; equally many for all sets of a band."""
+    most = (100 / percent) ** (size_band(len(shingles), percent) + 1)
+    width = 64 << max(0, int(np.ceil(np.log2(most / 32))))
     bits = np.zeros(width, bool)
     bits[(shingles % np.uint64(width)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little")
+    return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
-def overlap_bound(one: np.ndarray, n_one: int, two: np.ndarray, n_two: int) -> int:
-    """The most shingles that two sets can share, by their bitmaps.
+def overlap_bounds(one: np.ndarray, n_one: int, others: np.ndarray, n_others: np.ndarray) -> np.ndarray:
+    """The most shingles that a set can share with each of some others, by their bitmaps.
 
-    A bit that only one set hits stands for at least one shingle that the other lacks. The wider
-    bitmap is folded to the width of the other.
+    A bit that only one set hits stands for at least one shingle that the other lacks. Wider bitmaps are
+    folded to the width of the narrower ones.
     """
-    width = min(len(one), len(two))
-    one, two = (np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in (one, two))
-    return min(n_one - int(np.bitwise_count(one & ~two).sum()), n_two - int(np.bitwise_count(two & ~one).sum()))
+    width = min(len(one), others.shape[1])
+    one = np.bitwise_or.reduce(one.reshape(-1, width), axis=0)
+    others = np.bitwise_or.reduce(others.reshape(len(others), -1, width), axis=1)
+    return np.minimum(n_one - np.bitwise_count(one & ~others).sum(1, dtype=np.int64),
+                      n_others - np.bitwise_count(others & ~one).sum(1, dtype=np.int64))
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set_id (a hash of its whole set), set size, minimum hashes, leading shingles, bitmap."""
+    """Per document: set_id (a hash of its whole set), set size and band, how many of its shingles are
+    frequent, minimum hashes, leading shingles and bitmap."""
     known = docs.sparkSession.sparkContext.broadcast(_frequent(docs, width))
 
     def profile(batches):
@@ -124,42 +137,69 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for own in shingle_sets(part.column("text"), width):
                 n = len(own)
                 if not n:
-                    rows.append((0, 0, [], b"", b""))
+                    rows.append((0, 0, 0, 0, [], b"", b""))
                     continue
                 anchors = [int(mixed(own ^ seed).min().view(np.int64)) for seed in _SEEDS]
-                ordered = own
+                uses = np.zeros(n, np.int64)
                 if len(often):
                     at = np.minimum(np.searchsorted(often, own), len(often) - 1)
-                    ordered = own[np.argsort(np.where(often[at] == own, counts[at], 0), kind="stable")]
+                    uses = np.where(often[at] == own, counts[at], 0)
+                ordered = own[np.argsort(uses, kind="stable")]
                 lead = n - -(-percent * n // 100) + 1
                 identity = mixed(np.array([mixed(own).sum(dtype=np.uint64) ^ np.uint64(n)]))[0]
-                rows.append((int(identity.view(np.int64)), n, anchors, ordered[:lead].tobytes(), bitmap(own).tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+                rows.append((int(identity.view(np.int64)), n, size_band(n, percent), int((uses > 0).sum()), anchors,
+                             ordered[:lead].tobytes(), bitmap(own, percent).tobytes()))
+            kinds = (*[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]],
-                names=["doc_id", "set_id", "n", "anchors", "lead", "bits"])
-
-    return stored(docs.mapInArrow(profile, "doc_id bigint, set_id bigint, n bigint, anchors array<bigint>, "
-                                           "lead binary, bits binary"), "profiles")
-
-
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) pairs of set ids whose sets overlap by ``percent`` of their union."""
-    def possible(batches):
+                names=["doc_id", "set_id", "n", "band", "frequent", "anchors", "lead", "bits"])
+
+    return stored(docs.mapInArrow(profile, "doc_id bigint, set_id bigint, n bigint, band bigint, frequent bigint, "
+                                           "anchors array<bigint>, lead binary, bits binary"), "profiles")
+
+
+def _tiles(sets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Blocks of sets of one group and band: group, band, ids, sizes and bitmaps."""
+    if groups is None:
+        sets = sets.select(F.col("set_id").alias("group"), F.lit(0).alias("block"), "band", "set_id", "n", "bits")
+    else:
+        sizes = stored(groups.groupBy("root").agg(F.ceil(F.count("*") / TILE).alias("blocks")), "group-sizes")
+        numbered = stored(groups.join(sizes, "root").select(
+            "node", "root", F.pmod(F.xxhash64("node"), "blocks").alias("block")), "blocks")
+        sets = sets.join(numbered, sets.set_id == numbered.node, "left").select(
+            F.coalesce("root", "set_id").alias("group"), F.coalesce("block", F.lit(0)).alias("block"), "band", "set_id",
+            "n", "bits")
+    return (sets.groupBy("group", "block", "band").agg(F.collect_list(F.struct("set_id", "n", "bits")).alias("sets"))
+            .select("group", "band", "sets.set_id", "sets.n", "sets.bits"))
+
+
+def _links(pairs: DataFrame, tiles: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of set ids whose sets overlap by ``percent`` of their union, between the (a, b) groups of ``pairs``."""
+    def bounded(batches):
         for batch in batches:
-            n_a, n_b = batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()
-            keep = [100 * (shared := overlap_bound(np.frombuffer(a.as_buffer(), np.uint8), x,
-                                                   np.frombuffer(b.as_buffer(), np.uint8), y))
-                    >= percent * (x + y - shared)
-                    for a, b, x, y in zip(batch.column("bits_a"), batch.column("bits_b"), n_a.tolist(), n_b.tolist())]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = [], []
+            for row in range(batch.num_rows):
+                (ids_a, n_a, bits_a), (ids_b, n_b, bits_b) = (
+                    (batch.column(f"set_id_{side}")[row].values.to_numpy(), batch.column(f"n_{side}")[row].values.to_numpy(),
+                     values_of(batch.column(f"bits_{side}")[row].values, np.uint64)[0]) for side in ("a", "b"))
+                bits_a, bits_b = bits_a.reshape(len(ids_a), -1), bits_b.reshape(len(ids_b), -1)
+                if len(ids_a) > len(ids_b):
+                    ids_a, n_a, bits_a, ids_b, n_b, bits_b = ids_b, n_b, bits_b, ids_a, n_a, bits_a
+                for one, n_one, own in zip(ids_a, n_a, bits_a):
+                    shared = overlap_bounds(own, n_one, bits_b, n_b)
+                    able = ids_b[100 * shared >= percent * (n_one + n_b - shared)]
+                    found[0].append(np.full(len(able), one))
+                    found[1].append(able)
+            if found[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found], names=["a", "b"])
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+        return tiles.toDF(*[f"{column}_{name}" for column in tiles.columns])
 
-    near = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                  .select("a", "b", "n_a", "n_b", "bits_a", "bits_b").mapInArrow(possible, "a bigint, b bigint"), "pairs")
+    near = stored(pairs.toDF("group_a", "group_b").join(side("a"), "group_a").join(side("b"), "group_b")
+                  .filter(F.abs(F.col("band_a") - F.col("band_b")) <= 1)
+                  .select("set_id_a", "n_a", "bits_a", "set_id_b", "n_b", "bits_b")
+                  .mapInArrow(bounded, "a bigint, b bigint"), "pairs")
     wanted = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
     wanted = stored(sets.join(wanted, "set_id").select("doc_id", "set_id"), "wanted")
 
@@ -187,9 +227,11 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, perce
 
 def _relatives(sets: DataFrame) -> DataFrame:
     """Each set with the one that most of its minimum hashes lead to, if there is another."""
-    anchors = sets.select("set_id", F.posexplode("anchors").alias("place", "anchor"))
-    heads = stored(anchors.groupBy("place", "anchor").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last"))
-                   .filter("head != last").drop("last"), "heads")
+    anchors = sets.select("set_id", "frequent", F.posexplode("anchors").alias("place", "anchor"))
+    heads = stored(anchors.groupBy("place", "anchor")
+                   .agg(F.max(F.struct("frequent", "set_id")).alias("head"), F.min("set_id").alias("first"),
+                        F.max("set_id").alias("last"))
+                   .filter("first != last").select("place", "anchor", F.col("head.set_id").alias("head")), "heads")
     votes = (anchors.join(heads, ["place", "anchor"]).filter("head != set_id")
              .groupBy("set_id", "head").count())
     return (votes.groupBy("set_id").agg(F.max(F.struct("count", "head")).alias("best"))
@@ -252,20 +294,13 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     profiles = _profiles(docs, width, percent)
     sets = (profiles.filter("n > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"),
-                 F.first("bits").alias("bits"), F.first("anchors").alias("anchors")))
+                 F.first("band").alias("band"), F.first("frequent").alias("frequent"), F.first("bits").alias("bits"),
+                 F.first("anchors").alias("anchors")))
     sets = stored(sets, "distinct-sets")
-    links = _links(_relatives(sets), sets, docs, width, percent)
+    links = _links(_relatives(sets), _tiles(sets, None), sets, docs, width, percent)
     groups = connected_components(links)
-    pairs = stored(_group_pairs(profiles, groups), "group-pairs")
-    members = stored(sets.join(groups, sets.set_id == groups.node, "left")
-                     .select(F.coalesce("root", "set_id").alias("group"), "set_id", "n"), "members")
-
-    def side(name: str) -> DataFrame:
-        return members.select(F.col("group").alias(f"group_{name}"), F.col("set_id").alias(name), F.col("n").alias(f"n_{name}"))
-
-    between = (pairs.toDF("group_a", "group_b").join(side("a"), "group_a").join(side("b"), "group_b")
-               .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).select("a", "b"))
-    roots = connected_components(links.union(_links(between, sets, docs, width, percent)))
+    more = _links(_group_pairs(profiles, groups), stored(_tiles(sets, groups), "tiles"), sets, docs, width, percent)
+    roots = connected_components(links.union(more))
     joined = sets.join(roots, sets.set_id == roots.node, "left").select(
         "set_id", "doc_id", "copies", "root", F.coalesce("root", "set_id").alias("group"))
     first = joined.groupBy("group").agg(F.min("doc_id").alias("component_id"))
