@@ -36,6 +36,8 @@ FREQUENT = 1 << 18
 TILE = 512
 #: Rows of (id, id) that may be broadcast; larger tables are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Bits of a leading shingle that hold its set's size band (the highest stands for all above, too).
+BANDS = 63
 _SEEDS = np.random.default_rng(77).integers(1, 2**63, ANCHORS, dtype=np.uint64)
 
 
@@ -87,7 +89,7 @@ def _frequent(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
                 held, counts = merged()
                 waiting, size = [], 0
         held, counts = merged()
-        often = counts > 2
+        often = counts > 1
         yield pa.RecordBatch.from_arrays([pa.array(held[often].view(np.int64)), pa.array(counts[often])],
                                          names=["shingle", "n"])
 
@@ -106,7 +108,7 @@ def size_band(n: int, percent: int) -> int:
 def bitmap(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Bits hit by the shingles' hashes, as 64-bit words; equally many for all sets of a band."""
     most = (100 / percent) ** (size_band(len(shingles), percent) + 1)
-    width = 64 << max(0, int(np.ceil(np.log2(most / 32))))
+    width = 64 << max(0, int(np.ceil(np.log2(most / 64))))
     bits = np.zeros(width, bool)
     bits[(shingles % np.uint64(width)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").view(np.uint64)
@@ -239,12 +241,14 @@ def _relatives(sets: DataFrame) -> DataFrame:
 
 
 def _group_pairs(profiles: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of groups of which members share a leading shingle."""
+    """Distinct pairs (a, b) of groups of which members of neighbouring size bands share a leading shingle."""
     def leading(batches):
         for batch in batches:
             sizes = pc.binary_length(batch.column("lead")).to_numpy() // 8
             rows = np.empty((int(sizes.sum()), 2), np.int64)
-            rows[:, 0] = np.frombuffer(b"".join(batch.column("lead").to_pylist()), np.int64)
+            # the last bits of a shingle give way to the size band
+            rows[:, 0] = np.frombuffer(b"".join(batch.column("lead").to_pylist()), np.int64) & ~BANDS
+            rows[:, 0] |= np.repeat(np.minimum(batch.column("band").to_numpy(), BANDS), sizes)
             rows[:, 1] = np.repeat(batch.column("group").to_numpy(), sizes)
             order = np.lexsort((rows[:, 1], rows[:, 0]))
             rows = rows[order]
@@ -257,9 +261,11 @@ def _group_pairs(profiles: DataFrame, groups: DataFrame) -> DataFrame:
         at, step = np.arange(len(group)), 1
         while len(at):  # rows that have another one of the same shingle ``step`` rows on
             at = at[at + step < len(group)]
-            at = at[shingle[at] == shingle[at + step]]
-            if len(at):
-                yield pa.RecordBatch.from_arrays([pa.array(group[at]), pa.array(group[at + step])], names=["a", "b"])
+            at = at[shingle[at] & ~BANDS == shingle[at + step] & ~BANDS]
+            near = at[(shingle[at + step] - shingle[at] <= 1) & (group[at] != group[at + step])]
+            if len(near):
+                ends = np.sort(np.stack([group[near], group[near + step]]), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["a", "b"])
             step += 1
 
     def meeting(batches):
@@ -267,7 +273,7 @@ def _group_pairs(profiles: DataFrame, groups: DataFrame) -> DataFrame:
         for batch in batches:
             shingle = np.concatenate([shingle, batch.column("shingle").to_numpy()])
             group = np.concatenate([group, batch.column("group").to_numpy()])
-            whole = int(np.searchsorted(shingle, shingle[-1])) if len(shingle) else 0
+            whole = int(np.searchsorted(shingle, shingle[-1] & ~BANDS)) if len(shingle) else 0
             if whole:  # the last shingle may go on in the next batch
                 yield from pairs_of(shingle[:whole], group[:whole])
                 shingle, group = shingle[whole:], group[whole:]
@@ -275,9 +281,9 @@ def _group_pairs(profiles: DataFrame, groups: DataFrame) -> DataFrame:
             yield from pairs_of(shingle, group)
 
     own = profiles.filter("n > 0").join(_bounded(groups), profiles.set_id == groups.node, "left").select(
-        F.coalesce("root", "set_id").alias("group"), "lead")
+        F.coalesce("root", "set_id").alias("group"), "band", "lead")
     return (own.mapInArrow(leading, "shingle bigint, group bigint")
-            .repartition("shingle").sortWithinPartitions("shingle", "group")
+            .repartition(F.col("shingle").bitwiseAND(F.lit(~BANDS))).sortWithinPartitions("shingle", "group")
             .mapInArrow(meeting, "a bigint, b bigint").distinct())
 
 

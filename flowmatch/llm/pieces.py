@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 from math import inf
 
 import numpy as np
@@ -28,10 +29,23 @@ from flowmatch.workers import ship_package
 
 SPACE = "▁"
 #: Distinct words and pairs of pieces that an encoder remembers; then it starts afresh.
-WORDS_KEPT, PAIRS_KEPT = 500_000, 2_000_000
+WORDS_KEPT, PAIRS_KEPT = 800_000, 1_000_000
+#: Weight of a character without a piece in a unigram model.
+FALLBACK = 1e9
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+class _Paths(dict):
+    """Ids of words, found when they are first asked for."""
+
+    def __init__(self, transducer: PieceTransducer):
+        self.transducer = transducer
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self[word] = self.transducer.shortest_path(SPACE + word)
+        return ids
+
+
 class PieceTransducer:
     """Encodes texts to the ids that the model's own library gives, and decodes them."""
 
@@ -56,12 +70,15 @@ class PieceTransducer:
         self.longest = max(map(len, self.arcs), default=1)
         # a word that follows another one is encoded on its own unless a piece spans the gap
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.arcs)
-        self.text_of = [self.library.id_to_piece(i) for i in range(len(pieces))]
         self.byte_of = {i: value for value, i in self.bytes.items()}
-        self.hidden = {i for i, p in pieces if p.type == kinds.CONTROL}
-        #: A character without a piece costs more than any pieces in a unigram model.
-        self.fallback = 0.0 if self.merges else 1e9
-        self.words: dict[str, tuple[int, ...]] = {}
+        # bytes over 127 have no text of their own
+        self.text_of = ["" if p.type == kinds.CONTROL else " ⁇ " if i == self.unknown else p.piece if i not in self.byte_of
+                        else chr(self.byte_of[i]) if self.byte_of[i] < 128 else None for i, p in pieces]
+        #: The longest piece that begins with two characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.arcs:
+            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+        self.words = _Paths(self)
         self.apart: dict[tuple[str, str], float] = {}
 
     def normalize(self, text: str) -> str:
@@ -83,27 +100,63 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> tuple[int, ...]:
         """Ids along the lightest path through the lattice of ``text``."""
-        arcs, n = self.arcs, len(text)
-        weight, back, last = [0.0] + [inf] * n, [0] * (n + 1), [""] * (n + 1)
-        for end in range(1, n + 1):
-            for start in range(end - self.longest if end > self.longest else 0, end):
-                piece = text[start:end]
-                if piece not in arcs or weight[start] == inf:
-                    continue
-                total = weight[start] + (self._beside(last[start], piece) if self.merges else -self.scores[arcs[piece]])
-                if total < weight[end]:
-                    weight[end], back[end], last[end] = total, start, piece
-                    if self.merges:
-                        break  # all finite weights are 0, and only one path has one
-            if text[end - 1] not in arcs and weight[end] > weight[end - 1] + self.fallback:
-                # no piece has this character: it goes through its bytes, and nothing merges with it
-                weight[end], back[end], last[end] = weight[end - 1] + self.fallback, end - 1, ""
+        ends = self._only_path(text) if self.merges else self._lightest_path(text)
         ids: list[int] = []
+        for start, end in zip([0, *ends], ends):
+            part = text[start:end]
+            ids += [self.arcs[part]] if part in self.arcs else self._by_bytes(part)
+        return tuple(ids)
+
+    def _lightest_path(self, text: str) -> list[int]:
+        """Where the pieces of the path of least weight end."""
+        n = len(text)
+        weight, back = [0.0] + [inf] * n, [0] * (n + 1)
+        for end in range(1, n + 1):
+            for start in range(max(0, end - self.longest), end):
+                arc = self.arcs.get(text[start:end])
+                if arc is not None and weight[start] - self.scores[arc] < weight[end]:
+                    weight[end], back[end] = weight[start] - self.scores[arc], start
+            if weight[end - 1] + FALLBACK < weight[end]:  # through bytes, dearer than any pieces
+                weight[end], back[end] = weight[end - 1] + FALLBACK, end - 1
+        ends = []
         while n:
-            part = text[back[n]:n]
-            ids[:0] = [arcs[part]] if part in arcs else self._by_bytes(part)
+            ends.append(n)
             n = back[n]
-        return tuple(ids)
+        return ends[::-1]
+
+    def _only_path(self, text: str) -> list[int]:
+        """Where the pieces of the only path of finite weight end, for weights that are 0 or infinite.
+
+        Longest pieces are tried first. A position that cannot be left never needs another visit, because
+        the text before it has one finite path too.
+        """
+        arcs, apart, n = self.arcs, self.apart, len(text)
+        ends: list[int] = []
+        trail: list[tuple[int, str]] = []
+        dead: set[int] = set()
+        at, before = 0, ""
+        end = min(n, self.reach.get(text[:2], 1))
+        while at < n:
+            while end > at:
+                piece = text[at:end]
+                if piece in arcs and end not in dead:
+                    weight = apart.get((before, piece))
+                    if (self._beside(before, piece) if weight is None else weight) == 0:
+                        break
+                end -= 1
+            else:
+                if text[at] in arcs or at + 1 in dead:  # no way on from here: shorten the piece before
+                    dead.add(at)
+                    ends.pop()
+                    end = at - 1
+                    at, before = trail.pop()
+                    continue
+                piece, end = "", at + 1  # no piece has this character: it goes through its bytes
+            trail.append((at, before))
+            ends.append(end)
+            at, before = end, piece
+            end = min(n, at + self.reach.get(text[at:at + 2], 1))
+        return ends
 
     def _beside(self, one: str, two: str) -> float:
         """Weight of ``two`` after ``one`` (empty: after a word's start or a character without a piece)."""
@@ -117,33 +170,34 @@ class PieceTransducer:
         return [self.bytes[b] for b in char.encode()] if self.bytes else [self.unknown]
 
     def encode(self, text: str | None) -> list[int]:
-        text = self.normalize(text or "")
         if len(self.words) > WORDS_KEPT:
-            self.words = {}
+            self.words = _Paths(self)
         if len(self.apart) > PAIRS_KEPT:
             self.apart = {}
-        words = self.words
-        ids: list[int] = []
-        for word in _WORD.findall(text) if self.by_word else [text]:
-            known = words.get(word)
-            if known is None:
-                known = words[word] = self.shortest_path(word)
-            ids += known
-        return ids
+        if not text:
+            return []
+        if self.by_word and self.plain and self.lead and not (SPACE in text or "  " in text or " " in (text[0], text[-1])):
+            return list(chain.from_iterable(map(self.words.__getitem__, text.split(" "))))
+        text = self.normalize(text)
+        words = _WORD.findall(text) if self.by_word else [text]
+        return [i for word in words for i in self.shortest_path(word)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that form no character become replacement characters."""
-        out, held = [], bytearray()
-        for i in [*ids, None]:
-            if i in self.byte_of:
-                held.append(self.byte_of[i])
-                continue
-            if held:
-                out.append(held.decode("utf-8", "replace"))
-                held = bytearray()
-            if i is not None and i not in self.hidden:
-                out.append(self.text_of[i] if i != self.unknown else " ⁇ ")
-        text = "".join(out)
+        try:
+            text = "".join(map(self.text_of.__getitem__, ids))
+        except TypeError:  # bytes that only make a character together
+            text, held = "", bytearray()
+            parts = []
+            for i in [*ids, self.unknown]:
+                if self.text_of[i] is None:
+                    held.append(self.byte_of[i])
+                    continue
+                if held:
+                    parts.append(held.decode("utf-8", "replace"))
+                    held = bytearray()
+                parts.append(self.text_of[i])
+            text = "".join(parts[:-1])
         return text[len(self.lead) if text.startswith(self.lead) else 0:].replace(SPACE, " ")
 
 
