@@ -116,3 +116,10 @@ def session_alert_totals(alerts: DataFrame) -> DataFrame:
         F.min("start_pos").alias("first_start"),
         F.max("end_pos").alias("last_end"),
     )
+
+
+def rule_hit_streams(alerts: DataFrame) -> DataFrame:
+    """Per sid and directed stream: alerts, distinct patterns, first and last offset."""
+    return alerts.groupBy("sid", *STREAM_KEY, "direction", "msg").agg(
+        F.count("*").alias("alerts"), F.count_distinct("pattern").alias("patterns"),
+        F.min("start_pos").cast("int").alias("first_pos"), F.max("end_pos").cast("int").alias("last_pos"))

@@ -28,7 +28,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # ---- rules ---------------------------------------------------------------------------------
@@ -131,7 +131,7 @@ def ingest_capture_files(listing: DataFrame, out_dir: str) -> DataFrame:
     from flowmatch.session import path_exists
     todo = listing
     if path_exists(spark, manifest_path):
-        done = spark.read.parquet(manifest_path)
+        done = spark.read.schema("path string, modification_time timestamp, length bigint").parquet(manifest_path)
         todo = listing.join(done, ["path", "modification_time", "length"], "left_anti")
     frames = pcap.read_pcap(todo.select("path", "content"), with_file=True)
     frames = frames.withColumn("day", F.to_date("ts"))
@@ -147,5 +147,6 @@ def ingest_capture_files(listing: DataFrame, out_dir: str) -> DataFrame:
 
 
 def read_frames_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.schema("packet_no bigint, ts timestamp, link_type int, frame binary, capture_id string, "
+                           "day date, capture_file string").parquet(path)
     return df.select("capture_id", "packet_no", "ts", "link_type", "frame")

@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding the input tables (``frames``,
 ``tcp_segments``, ``pcap_files``, ``rule_feeds``, ``watchlists``, ``documents``, ``pages``) and
-returns a DataFrame. Jobs that write tables put them in a new folder under the session's shared
-checkpoint folder (``spark.checkpoint.dir``) and return what they wrote.
+returns a DataFrame. Jobs that write tables return what they wrote. They write to ``out_dir``, where a
+later run replaces or resumes the earlier one, or else to a new folder under the session's shared
+checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from flowmatch.streaming.reassembly import stream_reassemble as growth_events
 LIVE_COLUMNS = D.ALERT_COLUMNS + LIVE_EXTRA
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, name)
+def _out(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    return out_dir or scratch_path(spark, name)
 
 
 def _rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,10 +47,10 @@ def _streams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- capture files and frames --------------------------------------------------------------
 
-def read_pcap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_pcap_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Frames of every capture file; unreadable or truncated files are reported beside them."""
     listing = read_pcap_listing(spark, base_dir)
-    out = _out(spark, "read_pcap")
+    out = _out(spark, "read_pcap", out_dir)
     B.write_table(pcap.capture_file_errors(listing), f"{out}/capture_file_errors")
     return B.write_table(pcap.read_pcap(listing), f"{out}/frames")
 
@@ -58,6 +59,11 @@ def capture_file_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pcap.capture_file_errors(read_pcap_listing(spark, base_dir))
 
 
+def capture_file_inventory_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor of the archive: files, problem files, records and their time span."""
+    return pcap.capture_file_inventory(read_pcap_listing(spark, base_dir, "capture_archive"))
+
+
 def decode_packets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.decode_packets(read_frames(spark, base_dir))
 
@@ -70,23 +76,23 @@ def undecodable_frames_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.undecodable_frames(read_frames(spark, base_dir))
 
 
-def ingest_capture_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.ingest_capture_files(read_pcap_listing(spark, base_dir), _out(spark, "ingest_capture_files"))
+def ingest_capture_files_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return B.ingest_capture_files(read_pcap_listing(spark, base_dir), _out(spark, "ingest_capture_files", out_dir))
 
 
-def read_pcap_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _out(spark, "read_pcap_stream")
+def read_pcap_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, "read_pcap_stream", out_dir)
     listing = L.listing_stream(spark, base_dir)
     L.capture_file_report_stream(listing, out)
     return L.read_pcap_stream_to_table(listing, out)
 
 
-def ingest_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.ingest_segments(read_frames(spark, base_dir), _out(spark, "ingest_segments"))
+def ingest_segments_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return B.ingest_segments(read_frames(spark, base_dir), _out(spark, "ingest_segments", out_dir))
 
 
-def ingest_segments_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.ingest_segments_stream(L.frames_stream(spark, base_dir), _out(spark, "ingest_segments_stream"))
+def ingest_segments_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return L.ingest_segments_stream(L.frames_stream(spark, base_dir), _out(spark, "ingest_segments_stream", out_dir))
 
 
 # ---- connections and streams ---------------------------------------------------------------
@@ -155,8 +161,8 @@ def validate_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.write_table(rejects, f"{_out(spark, 'validate_rules')}/rejects")
 
 
-def ingest_rule_feeds_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return B.ingest_rule_feeds(read_rule_feeds(spark, base_dir), _out(spark, "ingest_rule_feeds"))
+def ingest_rule_feeds_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return B.ingest_rule_feeds(read_rule_feeds(spark, base_dir), _out(spark, "ingest_rule_feeds", out_dir))
 
 
 def rule_literals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,24 +238,24 @@ def detect_sample_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.detect(_streams(spark, base_dir), rules)
 
 
-def scan_segments_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def scan_segments_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return B.scan_segments(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
-                           _out(spark, "scan_segments"))
+                           _out(spark, "scan_segments", out_dir))
 
 
-def scan_frames_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def scan_frames_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return B.scan_frames(read_frames(spark, base_dir), read_rule_feeds(spark, base_dir),
-                         _out(spark, "scan_frames"))
+                         _out(spark, "scan_frames", out_dir))
 
 
-def scan_captures_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def scan_captures_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return B.scan_captures(read_pcap_listing(spark, base_dir), read_rule_feeds(spark, base_dir),
-                           _out(spark, "scan_captures"))
+                           _out(spark, "scan_captures", out_dir))
 
 
-def scan_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def scan_sessions_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return B.scan_sessions(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
-                           _out(spark, "scan_sessions"))
+                           _out(spark, "scan_sessions", out_dir))
 
 
 # ---- alert outputs -------------------------------------------------------------------------
@@ -261,38 +267,44 @@ def alert_lines_job(spark: SparkSession, base_dir: str, style: str = "batch") ->
     return spark.read.text(f"{out}/lines")
 
 
-def alert_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _out(spark, "alert_json")
+def alert_json_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, "alert_json", out_dir)
     alerts = B.scan_segments(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir), out)
     A.alert_json(alerts).write.mode("overwrite").text(f"{out}/json")
     return spark.read.text(f"{out}/json")
 
 
-def alert_totals_by_rule_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def alert_totals_by_rule_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     alerts = B.scan_segments(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
-                             _out(spark, "alert_totals_by_rule"))
+                             _out(spark, "alert_totals_by_rule", out_dir))
     return A.alert_totals_by_rule(alerts)
 
 
-def alerted_connections_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def alerted_connections_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Connections of the segments table that raised alerts, with their traffic summary."""
     segments = read_segments(spark, base_dir)
     alerts = B.scan_segments(segments, read_rule_feeds(spark, base_dir),
-                             _out(spark, "alerted_connections"))
+                             _out(spark, "alerted_connections", out_dir))
     return A.alerted_connections(alerts, FL.flow_summary(segments))
 
 
-def session_alert_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def rule_hit_streams_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per rule, the streams of the segments table that it fired on."""
+    return A.rule_hit_streams(B.scan_segments(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
+                                              _out(spark, "rule_hit_streams", out_dir)))
+
+
+def session_alert_totals_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert totals per idle-separated session, direction and rule of the segments table."""
     alerts = B.scan_sessions(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
-                             _out(spark, "session_alert_totals"))
+                             _out(spark, "session_alert_totals", out_dir))
     return A.session_alert_totals(alerts)
 
 
 # ---- live ----------------------------------------------------------------------------------
 
-def stream_reassemble_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _out(spark, "stream_reassemble")
+def stream_reassemble_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = _out(spark, "stream_reassemble", out_dir)
     L.run_available(growth_events(L.segments_stream(spark, base_dir)), ("parquet", f"{out}/growth"),
                     f"{out}/_checkpoints/growth")
     return spark.read.parquet(f"{out}/growth")
@@ -318,9 +330,9 @@ def live_detect_frames_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.live_alerts(spark, out).select(*LIVE_COLUMNS)
 
 
-def live_scan_capture_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def live_scan_capture_files_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     listing = L.listing_stream(spark, base_dir)
-    out = _out(spark, "live_scan_capture_files")
+    out = _out(spark, "live_scan_capture_files", out_dir)
     L.capture_file_report_stream(listing, out)
     index = L.gather_rules(spark, read_rule_feeds(spark, base_dir), out)
     segs = P.frame_segments(pcap.read_pcap(listing))
@@ -362,10 +374,10 @@ def stream_alert_count_by_rule_job(spark: SparkSession, base_dir: str) -> DataFr
             .agg(F.sum("alerts").cast("bigint").alias("alerts")))
 
 
-def rule_reload_live_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def rule_reload_live_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live detection whose rule set is checked at every micro-batch and reloaded on change."""
-    out = _out(spark, "rule_reload_live")
+    out = _out(spark, "rule_reload_live", out_dir)
     rules = L.ReloadingRules(spark, lambda: read_rule_feeds(spark, base_dir), out)
-    L.live_detect(L.segments_stream(spark, base_dir), rules, out)
-    return L.live_alerts(spark, out).select(*LIVE_COLUMNS).withColumn(
-        "rule_set_version", F.lit(rules.version))
+    stamped = ("parquet", lambda alerts: alerts.withColumn("rule_set_version", F.lit(rules.version)))
+    L.live_detect(L.segments_stream(spark, base_dir), rules, out, outputs={"alerts": stamped})
+    return L.live_alerts(spark, out).select(*LIVE_COLUMNS, "rule_set_version")

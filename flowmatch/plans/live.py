@@ -19,7 +19,7 @@ from flowmatch.operators.detection import RuleIndex
 from flowmatch.plans.batch import ingest_rule_feeds
 from flowmatch.sources import pcap
 from flowmatch.sources.tables import table_path
-from flowmatch.streaming.detection import LIVE_EXTRA, live_outputs, read_batches
+from flowmatch.streaming.detection import live_outputs, read_batches
 from flowmatch.streaming.reassembly import stream_reassemble
 
 SEGMENT_DDL = ("capture_id string, packet_no bigint, ts timestamp, src_ip string, src_port int, "
@@ -34,7 +34,7 @@ def _table_stream(spark: SparkSession, base_dir: str, name: str, ddl: str,
     reader = spark.readStream.schema(spark.read.parquet(table_path(base_dir, name)).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")
+    df = reader.parquet(f"{base_dir.rstrip('/')}/{name}[.]parquet")
     cols = [c.strip().split(" ") for c in ddl.split(",")]
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in cols])
 
@@ -118,10 +118,12 @@ def live_alerts(spark: SparkSession, out_dir: str, name: str = "alerts") -> Data
     return read_batches(spark, f"{out_dir}/{name}")
 
 
-def ingest_segments_stream(frames: DataFrame, out_dir: str, watermark: str = "10 minutes") -> DataFrame:
-    """Arriving frames to a deduplicated segments table (file sink, exactly once)."""
-    segs = (P.frame_segments(frames).withWatermark("ts", watermark)
-            .dropDuplicatesWithinWatermark(["capture_id", "packet_no"]))
+def ingest_segments_stream(frames: DataFrame, out_dir: str) -> DataFrame:
+    """Arriving frames to a deduplicated segments table (file sink, exactly once).
+
+    Files may arrive in any order, so the state keeps the two key columns of every record.
+    """
+    segs = P.frame_segments(frames).dropDuplicates(["capture_id", "packet_no"])
     run_available(segs, ("parquet", f"{out_dir}/segments"), f"{out_dir}/_checkpoints/segments")
     return frames.sparkSession.read.parquet(f"{out_dir}/segments")
 
@@ -151,6 +153,3 @@ def live_feed_output():
 def count_by_sid_output():
     return ("parquet", lambda a: a.groupBy("sid").agg(F.count(F.lit(1)).alias("alerts")))
 
-
-LIVE_ALERT_COLUMNS = A.STREAM_KEY + ["direction", "sid", "msg", "pattern", "start_pos",
-                                     "end_pos"] + LIVE_EXTRA

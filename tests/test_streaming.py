@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from conftest import segments_df
+from flowmatch.plans import batch as B
 from flowmatch.plans import live as L
 from flowmatch.plans.batch import rules_from_text
 from flowmatch.operators.detection import RuleIndex
@@ -112,3 +113,59 @@ def test_alert_feed_and_counts_survive_a_restart(spark):
         assert sorted(feed) == [(1, "m", "select * from", "10.0.0.1:1234", "10.0.0.2:80", "a2b")] * 2
         counts = L.live_alerts(spark, f"{base}/out", "counts").groupBy("sid").sum("alerts").collect()
         assert [tuple(r) for r in counts] == [(1, 2)]
+
+
+def grown(spark, batches):
+    """Growth events of segments that arrive in several files, one micro-batch each, over two runs."""
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = segments_df(spark, batches[0][1]).schema
+    for part in (batches[:-1], batches[-1:]):
+        for sensor, rows in part:
+            segments_df(spark, rows, sensor).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+        L.run_available(stream_reassemble(stream), ("parquet", f"{base}/out"), f"{base}/ck")
+    return spark.read.parquet(f"{base}/out")
+
+
+def segment(seq, data, pno, seconds):
+    return (C[0], C[1], S[0], S[1], seq, data, pno, T0 + dt.timedelta(seconds=seconds))
+
+
+def test_sensors_may_deliver_at_different_times(spark):
+    days = 86400
+    batches = [("late", [segment(1, b"AB", 1, 3 * days), segment(3, b"CD", 2, 3 * days + 1)]),
+               ("early", [segment(1, b"xy", 1, 0), segment(3, b"z", 2, 5)]),
+               ("late", [segment(5, b"EF", 3, 3 * days + 2)])]
+    rows = grown(spark, batches).select("capture_id", "packet_no", "assembled").collect()
+    assert sorted((r[0], r[1], bytes(r[2])) for r in rows) == [
+        ("early", 1, b"xy"), ("early", 2, b"xyz"), ("late", 1, b"AB"), ("late", 2, b"ABCD"), ("late", 3, b"ABCDEF")]
+
+
+def test_a_repeated_packet_after_a_new_session_adds_nothing(spark):
+    first = segment(1, b"AB", 1, 0)
+    rows = grown(spark, [("cap", [first, segment(9, b"CD", 2, 500)]), ("cap", [first, segment(11, b"E", 3, 501)])]).collect()
+    assert sorted((r.packet_no, bytes(r.assembled)) for r in rows) == [(1, b"AB"), (2, b"CD"), (3, b"CDE")]
+
+
+def test_a_long_connection_gives_an_event_for_each_segment(spark):
+    data = bytes(range(256)) * 5 + b"x" * 180
+    rows = [segment(1 + i * 1460, data, i + 1, i / 100) for i in range(1750)]
+    base = tempfile.mkdtemp(prefix="run-")
+    segments_df(spark, rows).coalesce(1).write.parquet(f"{base}/in")
+    events = stream_reassemble(spark.readStream.schema(segments_df(spark, rows[:1]).schema).parquet(f"{base}/in"))
+    sizes = events.selectExpr("packet_no", "length(assembled) AS n", "new_bytes")
+    L.run_available(sizes, ("parquet", f"{base}/out"), f"{base}/ck")
+    found = spark.read.parquet(f"{base}/out").orderBy("packet_no").collect()
+    assert [r.n for r in found] == [1460 * (i + 1) for i in range(1750)]
+    assert all(bytes(r.new_bytes) == data for r in found)
+
+
+def test_segment_ingest_keeps_records_of_every_sensor(spark, data_dir):
+    frames = spark.read.parquet(f"{data_dir}/sf0.001/frames.parquet")
+    base = tempfile.mkdtemp(prefix="run-")
+    for (sensor,) in frames.select("capture_id").distinct().collect():
+        frames.filter(frames.capture_id == sensor).coalesce(1).write.mode("append").parquet(f"{base}/in")
+    stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+    found = L.ingest_segments_stream(stream, f"{base}/out")
+    expected = B.ingest_segments(frames, f"{base}/batch")
+    assert found.count() == expected.count() == found.join(expected, ["capture_id", "packet_no"]).count() > 0
