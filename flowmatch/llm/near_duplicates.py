@@ -7,8 +7,8 @@ share bring hardly any candidates. The work then goes in two steps:
 1. Each set is compared with one likely relative: of those that share minimum hashes, one with many
    frequent shingles, which is the text that the others of a large group were made from. This links
    nearly all copies of large groups by one comparison each.
-2. All remaining links lie between different groups of step 1. Shared leading shingles give the pairs
-   of groups.
+2. All remaining links lie between different groups of step 1. Leading shingles that they share, and the
+   places of these, give the pairs of groups.
 
 Groups meet as tiles: blocks of up to some hundred sets of similar size, with a bitmap for each set. The
 bitmaps bound the overlap of every two sets from above inside the task, and only pairs that may link
@@ -240,50 +240,74 @@ def _relatives(sets: DataFrame) -> DataFrame:
             .select(F.col("set_id").alias("a"), F.col("best.head").alias("b")))
 
 
-def _group_pairs(profiles: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of groups of which members of neighbouring size bands share a leading shingle."""
+def _merged(rows: np.ndarray) -> np.ndarray:
+    """Rows of (shingle and band, group, least size, reach) with one row for each shingle, band and group."""
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    first = np.flatnonzero(np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(1)])[:len(rows)])
+    if len(first) < len(rows):
+        sizes, reach = np.minimum.reduceat(rows[:, 2], first), np.maximum.reduceat(rows[:, 3], first)
+        rows = rows[first]
+        rows[:, 2], rows[:, 3] = sizes, reach
+    return rows
+
+
+def _group_pairs(profiles: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of groups of which members may link, judged by a shared leading shingle.
+
+    The first shingle that two sets share bounds their overlap: none of those before it is shared. So the
+    shingle's place gives each set a reach, the size of the largest set that it can still link with, and
+    sets pair up only within each other's reach. Sets that drifted from one text, each in its own way,
+    share only shingles that come too late for that. Members of one group and size band count as one row,
+    with the least size and the farthest reach among them.
+    """
+    names = ["shingle", "group", "least", "reach"]
+
     def leading(batches):
         for batch in batches:
-            sizes = pc.binary_length(batch.column("lead")).to_numpy() // 8
-            rows = np.empty((int(sizes.sum()), 2), np.int64)
+            lengths = pc.binary_length(batch.column("lead")).to_numpy() // 8
+            n = np.repeat(batch.column("n").to_numpy(), lengths)
+            place = np.arange(len(n)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            rows = np.empty((len(n), 4), np.int64)
             # the last bits of a shingle give way to the size band
             rows[:, 0] = np.frombuffer(b"".join(batch.column("lead").to_pylist()), np.int64) & ~BANDS
-            rows[:, 0] |= np.repeat(np.minimum(batch.column("band").to_numpy(), BANDS), sizes)
-            rows[:, 1] = np.repeat(batch.column("group").to_numpy(), sizes)
-            order = np.lexsort((rows[:, 1], rows[:, 0]))
-            rows = rows[order]
-            new = np.concatenate([[True], (rows[1:] != rows[:-1]).any(1)])[:len(rows)]  # a group's copies count once
-            yield pa.RecordBatch.from_arrays([pa.array(rows[new, 0]), pa.array(rows[new, 1])], names=["shingle", "group"])
-
-    def pairs_of(shingle, group):
-        new = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (group[1:] != group[:-1])])
-        shingle, group = shingle[new], group[new]
-        at, step = np.arange(len(group)), 1
+            rows[:, 0] |= np.repeat(np.minimum(batch.column("band").to_numpy(), BANDS), lengths)
+            rows[:, 1] = np.repeat(batch.column("group").to_numpy(), lengths)
+            rows[:, 2] = n
+            rows[:, 3] = (100 + percent) * (n - place) // percent - n
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _merged(rows).T], names=names)
+
+    def pairs_of(rows):
+        rows = _merged(rows)
+        # of two sets that link, the smaller one reaches its own size: such rows come first and look for the others
+        short = rows[:, 3] < rows[:, 2]
+        order = np.lexsort((short, rows[:, 0] & ~BANDS))
+        (shingle, group, least, reach), at = rows[order].T, np.flatnonzero(~short[order])
+        shingle, step = shingle & ~BANDS, 1
         while len(at):  # rows that have another one of the same shingle ``step`` rows on
             at = at[at + step < len(group)]
-            at = at[shingle[at] & ~BANDS == shingle[at + step] & ~BANDS]
-            near = at[(shingle[at + step] - shingle[at] <= 1) & (group[at] != group[at + step])]
-            if len(near):
-                ends = np.sort(np.stack([group[near], group[near + step]]), axis=0)
+            at = at[shingle[at] == shingle[at + step]]
+            to = at + step
+            near = (group[at] != group[to]) & (least[at] <= reach[to]) & (least[to] <= reach[at])
+            if near.any():
+                ends = np.sort(np.stack([group[at[near]], group[to[near]]]), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["a", "b"])
             step += 1
 
     def meeting(batches):
-        shingle = group = np.zeros(0, np.int64)
+        rows = np.zeros((0, 4), np.int64)
         for batch in batches:
-            shingle = np.concatenate([shingle, batch.column("shingle").to_numpy()])
-            group = np.concatenate([group, batch.column("group").to_numpy()])
-            whole = int(np.searchsorted(shingle, shingle[-1] & ~BANDS)) if len(shingle) else 0
+            rows = np.concatenate([rows, np.stack([batch.column(name).to_numpy() for name in names], axis=1)])
+            whole = int(np.searchsorted(rows[:, 0], rows[-1, 0] & ~BANDS)) if len(rows) else 0
             if whole:  # the last shingle may go on in the next batch
-                yield from pairs_of(shingle[:whole], group[:whole])
-                shingle, group = shingle[whole:], group[whole:]
-        if len(shingle):
-            yield from pairs_of(shingle, group)
+                yield from pairs_of(rows[:whole])
+                rows = rows[whole:]
+        if len(rows):
+            yield from pairs_of(rows)
 
     own = profiles.filter("n > 0").join(_bounded(groups), profiles.set_id == groups.node, "left").select(
-        F.coalesce("root", "set_id").alias("group"), "band", "lead")
-    return (own.mapInArrow(leading, "shingle bigint, group bigint")
-            .repartition(F.col("shingle").bitwiseAND(F.lit(~BANDS))).sortWithinPartitions("shingle", "group")
+        F.coalesce("root", "set_id").alias("group"), "band", "n", "lead")
+    return (own.mapInArrow(leading, "shingle bigint, group bigint, least bigint, reach bigint")
+            .repartition(F.col("shingle").bitwiseAND(F.lit(~BANDS))).sortWithinPartitions("shingle")
             .mapInArrow(meeting, "a bigint, b bigint").distinct())
 
 
@@ -305,7 +329,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     sets = stored(sets, "distinct-sets")
     links = _links(_relatives(sets), _tiles(sets, None), sets, docs, width, percent)
     groups = connected_components(links)
-    more = _links(_group_pairs(profiles, groups), stored(_tiles(sets, groups), "tiles"), sets, docs, width, percent)
+    more = _links(_group_pairs(profiles, groups, percent), stored(_tiles(sets, groups), "tiles"), sets, docs, width, percent)
     roots = connected_components(links.union(more))
     joined = sets.join(roots, sets.set_id == roots.node, "left").select(
         "set_id", "doc_id", "copies", "root", F.coalesce("root", "set_id").alias("group"))
