@@ -9,6 +9,8 @@ checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from flowmatch.operators import rules as R
 from flowmatch.operators.matching import match_patterns as match_dictionary
 from flowmatch.plans import batch as B
 from flowmatch.plans import live as L
+from flowmatch.plans import operations as O
 from flowmatch.plans.sample_rules import SAMPLE_RULES_FILE, SAMPLE_RULES_TEXT
 from flowmatch.session import scratch_path
 from flowmatch.sources import pcap
@@ -185,6 +188,18 @@ def rule_set_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.rule_set_summary(read_rule_feeds(spark, base_dir))
 
 
+def dead_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded sids that can never raise an alert, with the reasons, for their authors to mend."""
+    return R.dead_rules(_rules(spark, base_dir))
+
+
+def rule_update_impact_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           cutoff: dt.datetime = dt.datetime(2026, 2, 28, 12, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Per sid, the alerts that rule files fetched since ``cutoff`` add or lose on the stored traffic."""
+    return O.rule_update_impact(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir), cutoff,
+                                _out(spark, "rule_update_impact", out_dir))
+
+
 # ---- matching and detection ----------------------------------------------------------------
 
 def _watchlist_matches(spark: SparkSession, base_dir: str, list_name: str) -> DataFrame:
@@ -258,6 +273,25 @@ def scan_sessions_job(spark: SparkSession, base_dir: str, out_dir: str | None =
                            _out(spark, "scan_sessions", out_dir))
 
 
+def nightly_scan_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A nightly run for every day on which files reached the capture archive; all changes to the alerts."""
+    listing, feeds = read_pcap_listing(spark, base_dir, "capture_archive"), read_rule_feeds(spark, base_dir)
+    out = _out(spark, "nightly_scan", out_dir)
+    days = [row.day for row in listing.select(F.to_date("modification_time").alias("day")).distinct().orderBy("day").collect()]
+    changes = [O.nightly_scan(listing, feeds, day, out) for day in days]
+    if not changes:
+        return spark.createDataFrame([], "day date, change string, capture_id string, src_ip string, src_port int, "
+                                         "dst_ip string, dst_port int, direction string, sid bigint, msg string, "
+                                         "pattern string, start_pos int, end_pos int")
+    return spark.read.schema(changes[0].schema).option("recursiveFileLookup", "true").parquet(f"{out}/changes")
+
+
+def carve_alert_captures_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A capture file for each connection of the frames table that raised an alert."""
+    return O.carve_alert_captures(read_frames(spark, base_dir), read_rule_feeds(spark, base_dir),
+                                  _out(spark, "carve_alert_captures", out_dir))
+
+
 # ---- alert outputs -------------------------------------------------------------------------
 
 def alert_lines_job(spark: SparkSession, base_dir: str, style: str = "batch") -> DataFrame:

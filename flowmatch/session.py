@@ -81,9 +81,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path as Spark's file listings spell it, with its scheme."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(jpath).toString()
+
+
 def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-__all__ = ["build_session", "ensure_utc", "checkpoint_root", "scratch_path", "path_exists",
+__all__ = ["build_session", "ensure_utc", "checkpoint_root", "scratch_path", "path_exists", "qualified_path",
            "local_path", "is_local_fs", "RECOMMENDED_CONF"]

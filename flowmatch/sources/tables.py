@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmatch.session import ensure_utc
+from flowmatch.session import ensure_utc, qualified_path
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -56,6 +56,14 @@ def read_rule_feeds(spark: SparkSession, base_dir: str, name: str = "rule_feeds"
                      F.col("body").cast("string"))
 
 
+def list_rule_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of rule files as feeds: rule_file (the path below the folder), fetched_at, body."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    below = F.substring("path", F.lit(len(qualified_path(spark, folder)) + 2), F.length("path"))
+    return files.select(below.alias("rule_file"), F.col("modificationTime").alias("fetched_at"),
+                        F.col("content").cast("string").alias("body"))
+
+
 def read_watchlist(spark: SparkSession, base_dir: str, list_name: str,
                    name: str = "watchlists") -> DataFrame:
     """Distinct non-null, non-empty keywords of one list, kept exactly as stored."""
