@@ -17,7 +17,7 @@ from flowmatch.llm.words import PUNCTUATION, row_of, split_words
 WINDOW, STRIDE = 32, 16
 WORD_BUCKETS, TRIPLE_BUCKETS = 1 << 15, 1 << 13
 WIDTH, STATES = 6, 8
-_PART = 1 << 15  # windows that run through the network together
+_PART = 1 << 11  # windows that run through the network together; their states fit in a processor's cache
 
 
 def _inputs(texts: pa.Array):
@@ -62,40 +62,43 @@ class ToxicityModel:
         return np.concatenate([w["word"][word], row_sums(w["triple"][triple], ends) / length], 1)
 
     def _run(self, gates, step, live, side, keep=None):
-        """States of one direction; ``keep`` collects what the backward pass needs."""
-        pull = self.weights[f"state_{side}"]
-        h = np.zeros((len(step), STATES), np.float32)
-        out = np.zeros((WINDOW, len(step), STATES), np.float32)
+        """States of one direction, a row for each state; ``keep`` collects what the backward pass needs."""
+        pull = np.ascontiguousarray(self.weights[f"state_{side}"].T)
+        h = np.zeros((STATES, step.shape[1]), np.float32)
+        out = np.zeros((WINDOW, *h.shape), np.float32)
         for t in range(WINDOW) if side == "right" else range(WINDOW - 1, -1, -1):
-            x, own = gates[step[:, t]], h @ pull
-            open_, reset = np.split(1 / (1 + np.exp(-x[:, :2 * STATES] - own[:, :2 * STATES])), 2, 1)
-            new = np.tanh(x[:, 2 * STATES:] + reset * own[:, 2 * STATES:])
-            before, move = h, open_ * live[:, t, None]
+            x, own = np.ascontiguousarray(gates[step[t]].T), pull @ h
+            open_, reset = np.split(1 / (1 + np.exp(-x[:2 * STATES] - own[:2 * STATES])), 2)
+            new = np.tanh(x[2 * STATES:] + reset * own[2 * STATES:])
+            before, move = h, open_ * live[t]
             h = before + move * (new - before)
             out[t] = h
             if keep is not None:
-                keep.append((t, before, open_, reset, new, own[:, 2 * STATES:], move))
+                keep.append((t, before, open_, reset, new, own[2 * STATES:], move))
         return out
 
     def _forward(self, x, start, count, keep=None):
         """Logit of each window over word vectors ``x``."""
         w = self.weights
-        step = np.minimum(start[:, None] + np.arange(WINDOW), len(x) - 1 if len(x) else 0)
-        live = (np.arange(WINDOW) < count[:, None]).astype(np.float32)
+        step = np.minimum(start + np.arange(WINDOW)[:, None], len(x) - 1 if len(x) else 0)
+        live = (np.arange(WINDOW)[:, None] < count).astype(np.float32)
         if not len(x):
             x = np.zeros((1, 2 * WIDTH), np.float32)
         tape = {side: [] for side in ("right", "left")}
         states = np.concatenate([self._run(x @ w[f"in_{side}"] + w[f"base_{side}"], step, live, side,
-                                           None if keep is None else tape[side]) for side in tape], 2)
-        weight = np.exp(np.clip(states @ w["focus"], -20, 20)) * live.T
+                                           None if keep is None else tape[side]) for side in tape], 1)
+        weight = np.exp(np.clip(w["focus"] @ states, -20, 20)) * live
         weight /= np.maximum(weight.sum(0), 1e-9)
-        pooled = np.einsum("tb,tbh->bh", weight, states)
+        pooled = (weight[:, None] * states).sum(0)
         if keep is not None:
             keep.update(step=step, states=states, weight=weight, pooled=pooled, tape=tape)
-        return pooled @ w["out"] + w["bias"][0]
+        return w["out"] @ pooled + w["bias"][0]
 
     def _logits(self, x, start, count) -> np.ndarray:
-        parts = [self._forward(x, start[i:i + _PART], count[i:i + _PART]) for i in range(0, len(start), _PART)]
+        parts = []
+        for i in range(0, len(start), _PART):
+            first, n = start[i:i + _PART], count[i:i + _PART]
+            parts.append(self._forward(x[first[0]:first[-1] + n[-1]], first - first[0], n))
         return np.concatenate(parts) if parts else np.zeros(0)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -113,28 +116,29 @@ class ToxicityModel:
         score = sigmoid(self._forward(x, start, count, keep))
         pull = ((score - labels) / len(labels)).astype(np.float32)
         states, weight = keep["states"], keep["weight"]
-        slopes = {"out": keep["pooled"].T @ pull, "bias": np.array([pull.sum()], np.float32)}
-        pooled = pull[:, None] * w["out"]
-        share = np.einsum("tbh,bh->tb", states, pooled)
+        slopes = {"out": keep["pooled"] @ pull, "bias": np.array([pull.sum()], np.float32)}
+        pooled = w["out"][:, None] * pull
+        share = (states * pooled).sum(1)
         share = weight * (share - (weight * share).sum(0))
-        slopes["focus"] = np.einsum("tb,tbh->h", share, states)
-        from_states = weight[:, :, None] * pooled + share[:, :, None] * w["focus"]
+        slopes["focus"] = (share[:, None] * states).sum((0, 2))
+        from_states = weight[:, None] * pooled + share[:, None] * w["focus"][:, None]
         to_words = np.zeros_like(x)
         for k, side in enumerate(("right", "left")):
-            own = from_states[:, :, k * STATES:(k + 1) * STATES]
-            state, flow = w[f"state_{side}"], np.zeros((len(start), STATES), np.float32)
-            to_gates, slopes[f"state_{side}"] = np.zeros((len(x), 3 * STATES), np.float32), np.zeros_like(state)
+            own = from_states[:, k * STATES:(k + 1) * STATES]
+            state, flow = w[f"state_{side}"], np.zeros((STATES, len(start)), np.float32)
+            to_gates, slopes[f"state_{side}"] = np.zeros((len(x) + 1, 3 * STATES), np.float32), np.zeros_like(state)
             for t, before, open_, reset, new, held, move in reversed(keep["tape"][side]):
                 flow = flow + own[t]
                 to_new = flow * move * (1 - new ** 2)
                 live = move / np.maximum(open_, 1e-9)
                 to_open = flow * live * (new - before) * open_ * (1 - open_)
                 to_reset = to_new * held * reset * (1 - reset)
-                gate = np.concatenate([to_open, to_reset, to_new], 1)
-                back = np.concatenate([to_open, to_reset, to_new * reset], 1)
-                np.add.at(to_gates, keep["step"][:, t], gate)
-                slopes[f"state_{side}"] += before.T @ back
-                flow = flow * (1 - move) + back @ state.T
+                gate = np.concatenate([to_open, to_reset, to_new])
+                back = np.concatenate([to_open, to_reset, to_new * reset])
+                to_gates[np.where(t < count, keep["step"][t], len(x))] = gate.T  # each word stands in one window
+                slopes[f"state_{side}"] += before @ back.T
+                flow = flow * (1 - move) + state @ back
+            to_gates = to_gates[:-1]
             slopes[f"in_{side}"], slopes[f"base_{side}"] = x.T @ to_gates, to_gates.sum(0)
             to_words += to_gates @ w[f"in_{side}"].T
         length = np.maximum(np.diff(ends), 1).astype(np.float32)[:, None]
@@ -183,7 +187,7 @@ class ToxicityModel:
             for some in np.array_split(order, -(-len(order) // batch)):
                 pick = chosen[some]
                 own = np.concatenate([np.arange(start[i], start[i] + count[i]) for i in pick])
-                chars = np.concatenate([np.arange(ends[i], ends[i + 1]) for i in own]) if len(own) else own
+                chars = np.concatenate([np.arange(ends[start[i]], ends[start[i] + count[i]]) for i in pick])
                 begin = np.cumsum(count[pick]) - count[pick]
                 slopes = self._slopes(word[own], triple[chars.astype(int)],
                                       np.concatenate([[0], np.cumsum(np.diff(ends)[own])]).astype(int),
