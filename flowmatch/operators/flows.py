@@ -52,10 +52,14 @@ def flow_keys(segments: DataFrame) -> DataFrame:
 SEQ_RANGE_BITS = 20
 
 
+def _has_payload() -> Column:
+    return F.length("payload") > 0
+
+
 def covered_before(keyed: DataFrame, group_cols: list[str],
                    range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
-    """Non-empty segments with their sequence ``_range`` and ``covered``: the largest
-    ``seq + length`` before each one in its group's ``(seq, packet_no)`` order among the
+    """Segments with their sequence ``_range`` and ``covered``: the largest ``seq + length`` of
+    the non-empty ones before each in its group's ``(seq, packet_no)`` order, among the
     segments of its range and those of earlier ranges that reach into it.
 
     ``covered`` equals the full running maximum whenever that maximum reaches the segment's
@@ -63,10 +67,10 @@ def covered_before(keyed: DataFrame, group_cols: list[str],
     reaches its range (the group's first segment, or one after a gap over a range boundary).
     Rows are hash-partitioned by group and range, so a hot group spreads over its ranges.
     """
-    end = F.col("seq") + F.length("payload")
+    end = F.when(_has_payload(), F.col("seq") + F.length("payload"))
     own = F.shiftright("seq", range_bits)
     rows = keyed.select("*", end.alias("_end"), own.alias("_own"),
-                        F.explode(F.sequence(own, F.shiftright(end, range_bits))).alias("_range"))
+                        F.explode(F.sequence(own, F.coalesce(F.shiftright(end, range_bits), own))).alias("_range"))
     carry = F.col("_range") != F.col("_own")
     cols = [c for c in keyed.columns if c != "payload"]
     rows = rows.select(*cols, F.when(carry, F.lit(None)).otherwise(F.col("payload")).alias("payload"),
@@ -86,7 +90,8 @@ def _skip() -> Column:
 
 def _stitched(keyed: DataFrame, group_cols: list[str],
               range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
-    """One row per group with its stitched bytes and the number of segments used.
+    """One row per group with its stitched bytes, the number of non-empty segments and the time
+    span of all segments.
 
     Groups always include the connection key; the range pieces are brought together by
     connection, so a later per-connection step needs no further exchange.
@@ -98,10 +103,10 @@ def _stitched(keyed: DataFrame, group_cols: list[str],
     ranges = covered_before(keyed, group_cols, range_bits).withColumn("piece", piece).groupBy(
         *group_cols, "_range").agg(
         F.expr("listagg(piece) WITHIN GROUP (ORDER BY seq, packet_no)").alias("_piece"),
-        F.count(F.lit(1)).alias("_n"))
+        F.count_if(_has_payload()).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     return ranges.repartition(*FLOW_KEY).groupBy(*group_cols).agg(
         F.expr("listagg(_piece) WITHIN GROUP (ORDER BY _range)").alias("payload"),
-        F.sum("_n").alias("n_segments"),
+        F.sum("_n").alias("n_segments"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
     )
 
 
@@ -112,12 +117,7 @@ def keyed_segments(segments: DataFrame) -> DataFrame:
 
 def payload_segments(segments: DataFrame) -> DataFrame:
     """Keyed segments that carry payload."""
-    return keyed_segments(segments).filter(F.length("payload") > 0)
-
-
-def _time_span(segments: DataFrame) -> DataFrame:
-    return keyed_segments(segments).groupBy(*FLOW_KEY).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return keyed_segments(segments).filter(_has_payload())
 
 
 def _as_sender_receiver(df: DataFrame) -> DataFrame:
@@ -148,15 +148,14 @@ def reassemble_streams(segments: DataFrame, range_bits: int = SEQ_RANGE_BITS) ->
 
 def reassemble_flows(segments: DataFrame) -> DataFrame:
     """One row per connection with both directions' bytes; a silent side is empty, not null."""
-    directions = reassemble_directions(segments)
+    # first_ts / last_ts span every row of the connection, so empty segments are stitched along.
+    directions = _stitched(keyed_segments(segments), DIRECTED_KEY)
     empty = F.lit(b"").cast("binary")
-    per_flow = directions.groupBy(*FLOW_KEY).agg(
+    return directions.groupBy(*FLOW_KEY).agg(
         F.coalesce(F.max(F.when(F.col("direction") == "a2b", F.col("payload"))), empty).alias("a2b"),
         F.coalesce(F.max(F.when(F.col("direction") == "b2a", F.col("payload"))), empty).alias("b2a"),
-    )
-    # first_ts / last_ts span every row of the connection, empty segments included.
-    span = _time_span(segments)
-    return per_flow.join(span, FLOW_KEY, "left").select(*FLOW_KEY, "a2b", "b2a", "first_ts", "last_ts")
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("n_segments").alias("_n"),
+    ).filter("_n > 0").drop("_n")
 
 
 def directed_streams(flows: DataFrame) -> DataFrame:
@@ -238,26 +237,25 @@ def session_streams(segments: DataFrame, idle_timeout: float = 120.0) -> DataFra
 
 def flow_summary(segments: DataFrame) -> DataFrame:
     """Per connection: segments, payload bytes, stitched bytes, duplicated bytes, gaps, time span."""
-    ranged = covered_before(payload_segments(segments), DIRECTED_KEY)
+    ranged = covered_before(keyed_segments(segments), DIRECTED_KEY)
     added = F.greatest(F.length("payload") - _skip(), F.lit(0))
-    # A segment starts a gap when it begins past everything before it. With a known cover that
-    # is seq > covered; with no cover in reach, every segment but its direction's first one.
-    past = F.when(F.col("covered").isNotNull() & (F.col("seq") > F.col("covered")), 1).otherwise(0)
-    uncovered = F.when(F.col("covered").isNull(), 1).otherwise(0)
+    # A non-empty segment starts a gap when it begins past everything before it. With a known cover
+    # that is seq > covered; with no cover in reach, every one but its direction's first.
+    past = _has_payload() & (F.col("covered").isNull() | (F.col("seq") > F.col("covered")))
     per_direction = ranged.groupBy(*DIRECTED_KEY).agg(
-        F.count(F.lit(1)).alias("segments"),
+        F.count_if(_has_payload()).alias("segments"),
         F.sum(F.length("payload")).alias("payload_bytes"),
         F.sum(added).alias("stream_bytes"),
-        (F.sum(past) + F.sum(uncovered) - 1).alias("gaps"),
+        F.greatest(F.count_if(past) - 1, F.lit(0)).alias("gaps"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
     )
-    totals = per_direction.groupBy(*FLOW_KEY).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("segments", "payload_bytes", "stream_bytes",
-                                                      "gaps")])
-    span = _time_span(segments)
-    return (totals.join(span, FLOW_KEY, "left")
-                  .select(*FLOW_KEY, "segments", "payload_bytes", "stream_bytes",
-                          (F.col("payload_bytes") - F.col("stream_bytes")).alias("duplicate_bytes"),
-                          "gaps", "first_ts", "last_ts"))
+    return (per_direction.groupBy(*FLOW_KEY)
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("segments", "payload_bytes", "stream_bytes", "gaps")],
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+            .filter("segments > 0")
+            .select(*FLOW_KEY, "segments", "payload_bytes", "stream_bytes",
+                    (F.col("payload_bytes") - F.col("stream_bytes")).alias("duplicate_bytes"),
+                    "gaps", "first_ts", "last_ts"))
 
 
 def flow_state_size(segments: DataFrame, idle_timeout: float = 120.0,
