@@ -77,6 +77,21 @@ def test_flow_summary_counts_duplicates_and_gaps(spark):
         (3, 6, 4, 2, 1)
 
 
+def test_empty_segments_count_for_the_time_span_only(spark):
+    rows = [(C[0], C[1], S[0], S[1], 1, b"AB"), (C[0], C[1], S[0], S[1], 10, b""),
+            (C[0], C[1], S[0], S[1], 10, b"CD"), (S[0], S[1], C[0], C[1], 5, b""),
+            ("10.0.0.3", 5, "10.0.0.4", 6, 1, b"")]
+    df = segments_df(spark, rows)
+    summary, flows = FL.flow_summary(df).collect(), FL.reassemble_flows(df).collect()
+    assert len(summary) == len(flows) == 1
+    assert (summary[0]["segments"], summary[0]["gaps"]) == (2, 1)
+    assert (bytes(flows[0]["a2b"]), bytes(flows[0]["b2a"])) == (b"ABCD", b"")
+    for r in (summary[0], flows[0]):
+        assert (r["last_ts"] - r["first_ts"]).microseconds == 3000
+    plan = FL.reassemble_flows(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("range_bits", [0, 3, 20])
 def test_stitching_across_sequence_ranges(spark, range_bits):
     import random
