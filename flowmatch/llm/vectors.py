@@ -17,6 +17,8 @@ CENTRE_SAMPLE = 20_000
 LIST_SIZE, MOST_LISTS = 128, 4096
 #: Rows of one posting list, or of one candidate block, that a task holds at once; queries likewise.
 BLOCK, QUERY_BLOCK = 4096, 512
+#: Queries compared with all vectors, to learn how many lists a query has to read.
+TRIALS = 256
 
 
 def usable(vector: Column) -> Column:
@@ -30,7 +32,7 @@ def matrix_of(column: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarra
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         column = pa.concat_arrays(column.chunks) if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1 if len(column) else 0)
 
 
 def balanced_centres(points: np.ndarray, count: int) -> np.ndarray:
@@ -115,7 +117,7 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int = 96, ratio: float = 1.35,
-                    copies: int = 4, copy_ratio: float = 1.1) -> DataFrame:
+                    copies: int = 4, copy_ratio: float = 1.1, recall: float = 0.95) -> DataFrame:
     """For each row that ``queries`` selects, its ``k`` nearest other rows by inner product.
 
     Reads vec_id and embedding; returns query_id, rank (from 1), vec_id and score (the inner product in
@@ -124,7 +126,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
 
     Candidates lie in balanced posting lists; one near a border is in up to ``copies`` lists whose
     centres are at most ``copy_ratio`` times as far as the nearest. A query reads up to ``lists`` lists
-    within ``ratio`` times the distance of its nearest centre, and more if they hold too few rows.
+    within ``ratio`` times the distance of its nearest centre, and more if they hold too few rows. Both
+    limits are raised as far as some queries, compared with all vectors, need to find the share ``recall``
+    of their true neighbours: the more lists there are, the more of them hold neighbours.
     Of equal vectors only the ``k + 1`` smallest ids can ever be answers, so only they are listed.
     """
     ship_package(vectors.sparkSession)
@@ -140,25 +144,74 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
     for size, count, longest in listed.groupBy("size").agg(F.count("*"), F.max(length)).collect():
         own = listed.filter(F.col("size") == size)
         result = _nearest(own, rows.filter((F.col("size") == size) & F.col("asks")), count, longest, k, lists,
-                          ratio, copies, copy_ratio)
+                          ratio, copies, copy_ratio, recall)
         found = result if found is None else found.unionByName(result)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     return _top(found.distinct(), k)
 
 
-def _nearest(listed, asking, count, longest, k, lists, ratio, copies, copy_ratio) -> DataFrame:
+def _true_neighbours(listed: DataFrame, trials: pa.Table, k: int) -> pa.Table:
+    """trial (a row of ``trials``) and embedding of the ``k`` nearest other rows of each, by comparing all."""
+    known = listed.sparkSession.sparkContext.broadcast(
+        (trials.column("vec_id").to_numpy(), matrix_of(trials.column("embedding"))))
+
+    def best(batches):
+        askers, queries = known.value
+        score, held = np.zeros((len(askers), 0)), np.zeros((len(askers), 0, queries.shape[1]))
+        for batch in batches:
+            for part in (batch.slice(i, 4096) for i in range(0, batch.num_rows, 4096)):
+                points = matrix_of(part.column("embedding"))
+                new = queries @ points.T
+                new[askers[:, None] == part.column("vec_id").to_numpy()] = -np.inf
+                top = np.argpartition(-new, min(k, len(points)) - 1, axis=1)[:, :k]
+                score = np.concatenate([score, np.take_along_axis(new, top, 1)], 1)
+                held = np.concatenate([held, points[top]], 1)
+                top = np.argsort(-score, axis=1)[:, :k]
+                score, held = np.take_along_axis(score, top, 1), np.take_along_axis(held, top[:, :, None], 1)
+        trial, place = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(trial.astype(np.int32)), pa.array(score[trial, place]),
+             pa.array(list(held[trial, place]), pa.list_(pa.float64()))], names=["trial", "score", "embedding"])
+
+    near = W.partitionBy("trial").orderBy(F.desc("score"))
+    return (listed.select("vec_id", "embedding").mapInArrow(best, "trial int, score double, embedding array<double>")
+            .withColumn("rank", F.row_number().over(near)).filter(F.col("rank") <= k)
+            .select("trial", "embedding").toArrow())
+
+
+def _limits(centres: np.ndarray, queries: np.ndarray, trial: np.ndarray, homes: np.ndarray, lists: int,
+            ratio: float, recall: float) -> tuple[int, float]:
+    """``lists`` and ``ratio``, raised until queries meet the share ``recall`` of their neighbours.
+
+    Neighbour i of query ``trial[i]`` lies in the lists ``homes[i]`` (-1 for none). Each limit may miss
+    half of what both may.
+    """
+    away = np.sqrt(np.maximum((queries ** 2).sum(1)[:, None] + (centres ** 2).sum(1) - 2 * queries @ centres.T, 0))
+    gap = np.where(homes >= 0, away[trial[:, None], homes], np.inf).min(1)
+    place = (away[trial] < gap[:, None] - 1e-9).sum(1) + 1
+    share = (1 + recall) / 2
+    far = gap / np.maximum(away.min(1)[trial], 1e-12)
+    return (max(lists, int(np.quantile(place, share, method="higher"))),
+            max(ratio, float(np.quantile(far, share, method="higher")) + 1e-9))
+
+
+def _nearest(listed, asking, count, longest, k, lists, ratio, copies, copy_ratio, recall) -> DataFrame:
     spark = listed.sparkSession
     sample = listed.orderBy(F.xxhash64("vec_id")).limit(CENTRE_SAMPLE).select("embedding").toArrow()
     points = _lifted(matrix_of(sample.column(0)), longest)
     graph = spark.sparkContext.broadcast(
         CentreGraph(balanced_centres(points, max(1, min(MOST_LISTS, count // LIST_SIZE)))))
 
+    def homes(embeddings):
+        at, away = graph.value.search(_lifted(matrix_of(embeddings), longest), copies)
+        return np.where(away <= away[:, :1] * copy_ratio + 1e-12, at, -1)
+
     def post(batches):
         for batch in batches:
             for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                at, away = graph.value.search(_lifted(matrix_of(part.column("embedding")), longest), copies)
-                row, place = np.nonzero(away <= away[:, :1] * copy_ratio + 1e-12)
+                at = homes(part.column("embedding"))
+                row, place = np.nonzero(at >= 0)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(at[row, place].astype(np.int32)), part.column("vec_id").take(pa.array(row)),
                      part.column("embedding").take(pa.array(row))], names=["list", "vec_id", "embedding"])
@@ -169,6 +222,12 @@ def _nearest(listed, asking, count, longest, k, lists, ratio, copies, copy_ratio
     for row in postings.groupBy("list").count().collect():  # one row for each centre at most
         held[row["list"]] = row["count"]
     blocks = -(-held // BLOCK)
+    if len(held) > 1:
+        trials = asking.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(TRIALS).toArrow()
+        true = _true_neighbours(listed, trials, k) if trials.num_rows else trials
+        if trials.num_rows and true.num_rows:
+            lists, ratio = _limits(graph.value.centres, _lifted(matrix_of(trials.column("embedding")), None),
+                                   true.column("trial").to_numpy(), homes(true.column("embedding")), lists, ratio, recall)
 
     def ask(batches):
         for batch in batches:
