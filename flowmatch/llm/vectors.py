@@ -138,7 +138,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
             .filter(F.exists("embedding", lambda x: x != 0))
             .withColumn("size", F.size("embedding")))
     same = F.row_number().over(W.partitionBy("embedding").orderBy("vec_id"))
-    listed = stored(rows.withColumn("copy", same).filter(F.col("copy") <= k + 1).drop("asks", "copy"), "vectors")
+    listed = stored(rows.drop("asks").distinct().withColumn("copy", same).filter(F.col("copy") <= k + 1).drop("copy"),
+                    "vectors")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     found = None
     for size, count, longest in listed.groupBy("size").agg(F.count("*"), F.max(length)).collect():
