@@ -110,8 +110,8 @@ def _lifted(vectors: np.ndarray, longest: float | None) -> np.ndarray:
     return np.concatenate([vectors / longest, np.sqrt(np.maximum(1 - (size / longest) ** 2, 0))], 1)
 
 
-def _top(found: DataFrame, k: int) -> DataFrame:
-    best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+def _top(found: DataFrame, k: int, *query: str) -> DataFrame:
+    best = W.partitionBy(*query).orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
@@ -129,7 +129,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
     within ``ratio`` times the distance of its nearest centre, and more if they hold too few rows. Both
     limits are raised as far as some queries, compared with all vectors, need to find the share ``recall``
     of their true neighbours: the more lists there are, the more of them hold neighbours.
-    Of equal vectors only the ``k + 1`` smallest ids can ever be answers, so only they are listed.
+    Of equal vectors only the ``k + 1`` smallest ids can ever be answers, so only they are listed. Ids that
+    ask with equal vectors share one search. An id with several vectors gets ``k`` rows for each of them.
     """
     ship_package(vectors.sparkSession)
     rows = (vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"),
@@ -140,16 +141,23 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, lists: int
     same = F.row_number().over(W.partitionBy("embedding").orderBy("vec_id"))
     listed = stored(rows.drop("asks").distinct().withColumn("copy", same).filter(F.col("copy") <= k + 1).drop("copy"),
                     "vectors")
+    asking = rows.filter("asks").select("vec_id", "size", "embedding").distinct()
+    searched = stored(asking.groupBy("size", "embedding").agg(F.min("vec_id").alias("vec_id"))
+                      .withColumn("query", F.monotonically_increasing_id()), "queries")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     found = None
     for size, count, longest in listed.groupBy("size").agg(F.count("*"), F.max(length)).collect():
         own = listed.filter(F.col("size") == size)
-        result = _nearest(own, rows.filter((F.col("size") == size) & F.col("asks")), count, longest, k, lists,
+        result = _nearest(own, searched.filter(F.col("size") == size), count, longest, k, lists,
                           ratio, copies, copy_ratio, recall)
         found = result if found is None else found.unionByName(result)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    return _top(found.distinct(), k)
+    near = W.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    found = found.distinct().withColumn("rank", F.row_number().over(near)).filter(F.col("rank") <= k + 1).drop("rank")
+    askers = (asking.withColumnRenamed("vec_id", "query_id")
+              .join(searched.select("query", "size", "embedding"), ["size", "embedding"]).select("query", "query_id"))
+    return _top(askers.join(found, "query").filter("vec_id != query_id"), k, "query_id", "query")
 
 
 def _true_neighbours(listed: DataFrame, trials: pa.Table, k: int) -> pa.Table:
@@ -198,6 +206,7 @@ def _limits(centres: np.ndarray, queries: np.ndarray, trial: np.ndarray, homes:
 
 
 def _nearest(listed, asking, count, longest, k, lists, ratio, copies, copy_ratio, recall) -> DataFrame:
+    """query, vec_id and score of at least the ``k + 1`` nearest rows found, the query's own among them."""
     spark = listed.sparkSession
     sample = listed.orderBy(F.xxhash64("vec_id")).limit(CENTRE_SAMPLE).select("embedding").toArrow()
     points = _lifted(matrix_of(sample.column(0)), longest)
@@ -242,31 +251,30 @@ def _nearest(listed, asking, count, longest, k, lists, ratio, copies, copy_ratio
                 block = np.arange(len(own)) - np.maximum.accumulate(np.where(first, np.arange(len(own)), 0))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own.astype(np.int32)), pa.array(block.astype(np.int32)),
-                     part.column("vec_id").take(pa.array(row)), part.column("embedding").take(pa.array(row))],
-                    names=["list", "block", "query_id", "embedding"])
+                     part.column("query").take(pa.array(row)), part.column("embedding").take(pa.array(row))],
+                    names=["list", "block", "query", "embedding"])
 
-    asked = (asking.select("vec_id", "embedding")
-             .mapInArrow(ask, "list int, block int, query_id bigint, embedding array<double>"))
+    asked = (asking.select("query", "embedding")
+             .mapInArrow(ask, "list int, block int, query bigint, embedding array<double>"))
     parts = F.array(*[F.lit(int(n)) for n in blocks]) if blocks.max() > 1 else None
     block = F.lit(0) if parts is None else F.pmod(F.xxhash64("vec_id"), F.element_at(parts, F.col("list") + 1))
 
     def compare(asked: pa.Table, posted: pa.Table) -> pa.Table:
         ids, candidates = posted.column("vec_id").to_numpy(), matrix_of(posted.column("embedding"))
-        askers, queries = asked.column("query_id").to_numpy(), matrix_of(asked.column("embedding"))
+        askers, queries = asked.column("query").to_numpy(), matrix_of(asked.column("embedding"))
         out = []
         for i in range(0, len(askers) if len(ids) else 0, 1024):
             score = queries[i:i + 1024] @ candidates.T
-            score[askers[i:i + 1024, None] == ids] = -np.inf
-            least = np.partition(score, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
+            least = np.partition(score, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids)), None]
             row, place = np.nonzero((score >= least - 1e-9) & np.isfinite(score))
             # one exact sum for each pair, whichever block it is met in
             exact = np.einsum("rd,rd->r", queries[i + row], candidates[place])
             out.append((askers[i + row], ids[place], exact))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(columns, names=["query_id", "vec_id", "score"])
+        return pa.table(columns, names=["query", "vec_id", "score"])
 
     return (asked.groupBy("list", "block").cogroup(postings.withColumn("block", block.cast("int")).groupBy("list", "block"))
-            .applyInArrow(compare, "query_id bigint, vec_id bigint, score double"))
+            .applyInArrow(compare, "query bigint, vec_id bigint, score double"))
 
 
 def _read_lists(weights: np.ndarray, values: np.ndarray, k: int) -> list[np.ndarray]:
@@ -349,4 +357,4 @@ def highest_sums(vectors: DataFrame, queries: Column, k: int = 10, scale: int =
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
                                                  names=["query_id", "vec_id", "score"])
 
-    return _top(pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"), k)
+    return _top(pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"), k, "query_id")
