@@ -315,7 +315,8 @@ def highest_sums(vectors: DataFrame, queries: Column, k: int = 10, scale: int =
     Reads vec_id and embedding and turns each component x into floor(scale * x), x as double. Returns
     query_id, rank (from 1), vec_id and score, ties to the smaller vec_id. Null or empty vectors and those
     with null or non-finite components take no part; vectors of another length than the query's are no
-    candidates. Rows that repeat a vec_id count each for itself, but a query is never its own answer.
+    candidates. Rows that repeat a vec_id count each for itself as candidates, but never answer their own id.
+    Equal rows ask once; an id with several vectors gets ``k`` rows for each of them.
 
     Candidates and queries meet in blocks of bounded size, and each block reads its candidates' sorted
     component lists only as deep as the queries need. Sums are exact below 2^63.
@@ -326,35 +327,39 @@ def highest_sums(vectors: DataFrame, queries: Column, k: int = 10, scale: int =
     rows = (vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
             .select(F.col("vec_id").cast("bigint"), whole.alias("values"), F.size("embedding").alias("size"),
                     F.coalesce(queries, F.lit(False)).alias("asks")))
-    counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()
-    n_blocks, n_asked = -(-counts.n // BLOCK) or 1, -(-counts.asking // QUERY_BLOCK) or 1
+    asking = stored(rows.filter("asks").select("vec_id", "values", "size").distinct()
+                    .withColumn("query", F.monotonically_increasing_id()), "queries")
+    n_blocks, n_asked = -(-rows.count() // BLOCK) or 1, -(-asking.count() // QUERY_BLOCK) or 1
 
-    def blocks(part: DataFrame, number: int, name: str, other: int, other_name: str) -> DataFrame:
+    def blocks(part: DataFrame, number: int, name: str, other: int, other_name: str, *more: str) -> DataFrame:
         return (part.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(number)).alias(name))
-                .agg(F.collect_list(F.struct("vec_id", "values")).alias("rows"))
+                .agg(F.collect_list(F.struct("vec_id", "values", *more)).alias("rows"))
                 .select("size", name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other - 1).cast("bigint"))).alias(other_name),
-                        F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.values").alias(f"{name}_values")))
+                        F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.values").alias(f"{name}_values"),
+                        *[F.col(f"rows.{column}").alias(column) for column in more]))
 
     pairs = (blocks(rows, n_blocks, "held", n_asked, "asked")
-             .join(blocks(rows.filter("asks"), n_asked, "asked", n_blocks, "held"), ["size", "held", "asked"])
-             .select("held_ids", "held_values", "asked_ids", "asked_values"))
+             .join(blocks(asking, n_asked, "asked", n_blocks, "held", "query"), ["size", "held", "asked"])
+             .select("held_ids", "held_values", "asked_ids", "asked_values", "query"))
 
     def search(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, values, askers, weights = (batch.column(c)[i].values.to_numpy(zero_copy_only=False)
-                                                for c in range(4))
+                ids, values, askers, weights, queries = (batch.column(c)[i].values.to_numpy(zero_copy_only=False)
+                                                         for c in range(5))
                 values, weights = values.reshape(len(ids), -1), weights.reshape(len(askers), -1)
                 most = float(np.abs(values).max()) * float(np.abs(weights).max()) * values.shape[1]
                 kind = np.float64 if most < 2 ** 53 else np.int64
-                found = _read_lists(weights.astype(kind), values.astype(kind), k + 1)
+                asked = ids[np.isin(ids, askers)]
+                own = int(np.unique(asked, return_counts=True)[1].max(initial=0))  # rows that may not answer
+                found = _read_lists(weights.astype(kind), values.astype(kind), k + own)
                 out = []
-                for asker, weight, at in zip(askers, weights, found):
+                for query, asker, weight, at in zip(queries, askers, weights, found):
                     at = at[ids[at] != asker]
                     score = values[at] @ weight
                     best = np.lexsort((ids[at], -score))[:k]
-                    out.append((np.full(len(best), asker), ids[at][best], score[best]))
+                    out.append((np.full(len(best), query), np.full(len(best), asker), ids[at][best], score[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                                 names=["query_id", "vec_id", "score"])
+                                                 names=["query", "query_id", "vec_id", "score"])
 
-    return _top(pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"), k, "query_id")
+    return _top(pairs.mapInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint"), k, "query")
