@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmatch.llm.batches import stored, text_slices, values_of
@@ -128,7 +128,7 @@ def overlap_bounds(one: np.ndarray, n_one: int, others: np.ndarray, n_others: np
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set_id (a hash of its whole set), set size and band, how many of its shingles are
+    """Per document: its text_key, set_id (a hash of its whole set), set size and band, how many of its shingles are
     frequent, minimum hashes, leading shingles and bitmap."""
     known = docs.sparkSession.sparkContext.broadcast(_frequent(docs, width))
 
@@ -153,11 +153,16 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                              ordered[:lead].tobytes(), bitmap(own, percent).tobytes()))
             kinds = (*[pa.int64()] * 4, pa.list_(pa.int64()), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]],
-                names=["doc_id", "set_id", "n", "band", "frequent", "anchors", "lead", "bits"])
+                [part.column("doc_id"), part.column("text_key"), *[pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)]],
+                names=["doc_id", "text_key", "set_id", "n", "band", "frequent", "anchors", "lead", "bits"])
 
-    return stored(docs.mapInArrow(profile, "doc_id bigint, set_id bigint, n bigint, band bigint, frequent bigint, "
-                                           "anchors array<bigint>, lead binary, bits binary"), "profiles")
+    return stored(docs.mapInArrow(profile, "doc_id bigint, text_key bigint, set_id bigint, n bigint, band bigint, "
+                                           "frequent bigint, anchors array<bigint>, lead binary, bits binary"), "profiles")
+
+
+def _source() -> Column:
+    """Names a row's text; the smallest one of a set has its smallest doc_id, null last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_key")
 
 
 def _tiles(sets: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -203,14 +208,15 @@ def _links(pairs: DataFrame, tiles: DataFrame, sets: DataFrame, docs: DataFrame,
                   .select("set_id_a", "n_a", "bits_a", "set_id_b", "n_b", "bits_b")
                   .mapInArrow(bounded, "a bigint, b bigint"), "pairs")
     wanted = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
-    wanted = stored(sets.join(wanted, "set_id").select("doc_id", "set_id"), "wanted")
+    wanted = stored(sets.join(wanted, "set_id").select("source", "set_id"), "wanted")
 
     def whole(batches):
         for part in text_slices(batches):
             rows = pa.array([own.tobytes() for own in shingle_sets(part.column("text"), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("set_id"), rows], names=["set_id", "shingles"])
 
-    full = stored(docs.join(_bounded(wanted), "doc_id").select("set_id", "text").dropDuplicates(["set_id"])
+    # ids may be null or stand for several texts, so a set's text is found by id and text together
+    full = stored(docs.withColumn("source", _source()).join(_bounded(wanted), "source").select("set_id", "text").dropDuplicates(["set_id"])
                   .mapInArrow(whole, "set_id bigint, shingles binary"), "sets")
 
     def overlapping(batches):
@@ -321,9 +327,10 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
     profiles = _profiles(docs, width, percent)
     sets = (profiles.filter("n > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"),
+            .agg(F.min("doc_id").alias("doc_id"), F.min(_source()).alias("source"), F.count("*").alias("copies"), F.first("n").alias("n"),
                  F.first("band").alias("band"), F.first("frequent").alias("frequent"), F.first("bits").alias("bits"),
                  F.first("anchors").alias("anchors")))
     sets = stored(sets, "distinct-sets")

@@ -46,6 +46,16 @@ def test_links_equal_all_pairs(spark):
     assert link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_of_null_and_reused_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, bridge, last = (" ".join(words[i:i + 45]) for i in (0, 5, 10))
+    other, copy = (" ".join(f"v{j}" for j in range(i, i + 45)) for i in (0, 3))
+    table = [(1, first), (None, bridge), (2, last), (7, "alone " * 30), (7, other), (8, copy), (None, "one two")]
+    found = link_near_duplicates(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [
+        (0, 1, 0), (0, 41, 1), (1, 41, 1), (2, 41, 1), (7, 1, 7), (7, 41, 7), (8, 41, 7)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80)], "a bigint, b bigint")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 80: 80, 90: 80}
