@@ -39,10 +39,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, and those without a group.
 
-    Rows that repeat the kept doc_id stay; a null doc_id is never dropped.
+    Every row counts for itself, also where ids are null (these come last) or stand in several rows.
     """
-    copies = stored(link_near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    linked = link_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    linked = linked.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = linked.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    copies = stored(linked.join(first.select("first.row"), "row", "left_anti").select("row"), "copies")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

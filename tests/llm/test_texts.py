@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from flowmatch.llm import personal_data as P
 from flowmatch.llm.classifiers import in_fold, keep_documents, labelled_sample, score_documents
 from flowmatch.llm.near_duplicates import connected_components, link_near_duplicates
@@ -56,6 +57,14 @@ def test_links_of_null_and_reused_ids(spark):
         (0, 1, 0), (0, 41, 1), (1, 41, 1), (2, 41, 1), (7, 1, 7), (7, 41, 7), (8, 41, 7)]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    table = [(None, one), (5, one + " x"), (4, one), (4, one), (4, two), (None, three), (None, three + " x"), (3, None)]
+    docs = spark.createDataFrame(table, "doc_id bigint, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(4, one), (4, two), (3, None), *[r for r in table[5:7] if r in kept][:1]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80)], "a bigint, b bigint")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 80: 80, 90: 80}
