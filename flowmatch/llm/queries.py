@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmatch.llm.classifiers import in_fold, labelled_sample, score_documents
+from flowmatch.llm.fill_in_middle import fill_in_middle, restored_text
 from flowmatch.llm.near_duplicates import link_near_duplicates
 from flowmatch.llm.packing import pack_documents
 from flowmatch.llm.personal_data import KINDS, find_personal_data
@@ -116,3 +117,10 @@ def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     return encode_pieces(read_table(spark, base_dir, "documents"), _tokenizer(PIECE_TOKENIZER)).select(
         "doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), "round_trip")
+
+
+def fill_in_middle_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and restored from that, both as digests."""
+    moved = fill_in_middle(read_table(spark, base_dir, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
