@@ -23,6 +23,7 @@ from flowmatch.llm.token_files import read_token_files, write_token_files
 from flowmatch.llm.toxicity import ToxicityModel
 from flowmatch.llm.urls import judge_urls
 from flowmatch.llm.vectors import highest_sums, nearest_vectors
+from flowmatch.llm.whitening import whiten_vectors
 from flowmatch.session import scratch_path
 from flowmatch.sources.tables import read_table
 
@@ -124,3 +125,12 @@ def fill_in_middle_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     moved = fill_in_middle(read_table(spark, base_dir, "documents"))
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whitened_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's coordinates along the 32 main directions of all vectors, a row for each."""
+    rows = whiten_vectors(read_table(spark, base_dir, "embeddings"), components=32)
+    rows = rows.select("vec_id", "n", F.col("deviation").cast("bigint"), "identity_error",
+                       F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened",
+                       "value.explained", "identity_error")
