@@ -22,6 +22,7 @@ from flowmatch.llm.quality import QualityModel
 from flowmatch.llm.token_files import read_token_files, write_token_files
 from flowmatch.llm.toxicity import ToxicityModel
 from flowmatch.llm.urls import judge_urls
+from flowmatch.llm.vector_duplicates import link_near_vectors
 from flowmatch.llm.vectors import highest_sums, nearest_vectors
 from flowmatch.llm.whitening import whiten_vectors
 from flowmatch.session import scratch_path
@@ -134,3 +135,8 @@ def whitened_components(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened",
                        "value.explained", "identity_error")
+
+
+def near_vector_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with its links to others of its label and the smallest id that links reach from it."""
+    return link_near_vectors(read_table(spark, base_dir, "embeddings"), threshold=0.98)
