@@ -227,10 +227,53 @@ def expire_idle_flows(segments: DataFrame, idle_timeout: float = 120.0,
                  .drop("_us", "_range", "_carry", "_opened", "_local", "_before"))
 
 
+PACKET_RANGE_BITS = 16
+
+
+def packet_sessions(segments: DataFrame, idle_timeout: float = 120.0, range_bits: int = PACKET_RANGE_BITS) -> DataFrame:
+    """Non-empty segments with the session that a live job puts them in: ``session_no``, the packet number
+    of the session's first segment, and ``session_start``, its time.
+
+    Per connection (both directions together) segments count in ``packet_no`` order, so a late one may lie
+    before ``session_start``. One that comes more than ``idle_timeout`` seconds after its predecessor
+    starts a new session. Two sessions may start at the same time, but never with the same packet.
+    Segments without an endpoint or packet number are in none.
+
+    A connection is split into ranges of ``2**range_bits`` packet numbers, each ordered on its own task. What
+    a range needs to know of earlier ones is their last time and session: one row for each range.
+    """
+    timeout_us = int(round(idle_timeout * 1_000_000))
+    part = FLOW_KEY + ["_range"]
+    ranged = payload_segments(segments).select(
+        *DIRECTED_KEY, "packet_no", "ts", "seq", "payload", F.shiftright("packet_no", range_bits).alias("_range")).filter(
+            " and ".join(f"{c} is not null" for c in part)).repartition(*part)
+    order = Window.partitionBy(*part).orderBy("packet_no")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    session = F.struct(F.col("packet_no").alias("no"), F.col("ts").alias("start"))
+
+    def idle(before: Column, after: Column) -> Column:
+        return F.unix_micros(after) - F.unix_micros(before) > F.lit(timeout_us)
+
+    marked = ranged.withColumn("_opened", F.when(idle(F.lag("ts").over(order), F.col("ts")), session))
+    # _reach only makes both uses of the segments need the same columns: Spark then reads and shuffles them once.
+    ranges = marked.groupBy(*part).agg(
+        F.min(session).alias("_first"), F.max(session).alias("_last"), F.max("_opened").alias("_inner"),
+        F.max(F.length("payload") + F.length("direction") + F.col("seq")).alias("_reach")).filter("_reach > 0")
+    by_range = Window.partitionBy(*FLOW_KEY).orderBy("_range")
+    last = F.lag("_last.start").over(by_range)
+    ranges = ranges.withColumn("_begins", F.when(last.isNull() | idle(last, F.col("_first.start")), F.col("_first")))
+    earlier = F.max(F.coalesce("_inner", "_begins")).over(by_range.rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select(*part, F.coalesce("_begins", earlier).alias("_current"))
+    return (marked.withColumn("_inside", F.max("_opened").over(running)).join(ranges, part)
+            .withColumn("_session", F.coalesce("_inside", "_current"))
+            .select(*DIRECTED_KEY, "packet_no", "ts", "seq", "payload", F.col("_session.no").alias("session_no"),
+                    F.col("_session.start").alias("session_start")))
+
+
 def session_streams(segments: DataFrame, idle_timeout: float = 120.0) -> DataFrame:
-    """Stitched streams per connection direction and idle-separated session."""
-    sessions = expire_idle_flows(segments, idle_timeout)
-    stitched = _stitched(sessions, DIRECTED_KEY + ["session_start"])
+    """Stitched streams per connection direction and idle-separated session, as a live job ends up with them."""
+    sessions = packet_sessions(segments, idle_timeout)
+    stitched = _stitched(sessions, DIRECTED_KEY + ["session_no", "session_start"])
     return _as_sender_receiver(stitched).select(
         *STREAM_KEY, "direction", "session_start", "payload", "n_segments")
 

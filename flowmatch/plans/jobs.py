@@ -101,8 +101,7 @@ def ingest_segments_stream_job(spark: SparkSession, base_dir: str, out_dir: str
 # ---- connections and streams ---------------------------------------------------------------
 
 def flow_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FL.flow_keys(read_segments(spark, base_dir)).select(
-        "capture_id", "packet_no", "a_ip", "a_port", "b_ip", "b_port", "direction")
+    return FL.flow_keys(read_segments(spark, base_dir))
 
 
 def reassemble_streams_job(spark: SparkSession, base_dir: str) -> DataFrame:

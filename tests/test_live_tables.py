@@ -130,3 +130,15 @@ def test_recent_alerts_of_whole_table(spark, data_dir):
     alerts.sort(key=lambda a: (a[0], a[1]), reverse=True)
     got = [as_tuple(r) for r in jobs.recent_alerts_job(spark, b).collect()]
     assert len(alerts) > 100 and got == alerts[:100]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_batch_sessions_are_those_of_the_live_job(spark, data_dir, scale):
+    b = folder(data_dir, scale)
+    last = {}
+    for r in jobs.stream_reassemble_job(spark, b).orderBy("packet_no").collect():
+        ends = ((r.a_ip, r.a_port, r.b_ip, r.b_port) if r.direction == "a2b" else (r.b_ip, r.b_port, r.a_ip, r.a_port))
+        last[(r.capture_id, *ends, r.session_start)] = len(r.assembled)
+    batch = jobs.session_streams_job(spark, b).collect()
+    assert len(batch) == len(last)
+    assert {(r.capture_id, r.src_ip, r.src_port, r.dst_ip, r.dst_port, r.session_start): len(r.payload) for r in batch} == last
