@@ -10,7 +10,10 @@ cut into entities and other text by dynamic programming over segments of bounded
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,14 @@ from flowmatch.workers import ship_package
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # one that starts inside a run of digits could also start with the run, so only that is tried
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
-#: Atoms (digit runs, letter runs, single other characters) that one entity may have.
-LONGEST = 24
+#: Atoms (digit runs, letter runs, single other characters) and characters that one entity of the model may have.
+LONGEST, WIDEST = 24, 254
 
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _TRIGGER = re.compile(r"[0-9@]")
@@ -47,7 +51,7 @@ def _valid(kind: str, text: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in text.split("."))
+        return all(len(part) < 4 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in text.split(".")))
     digits = _NOT_DIGIT.sub("", text)
     return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
@@ -130,20 +134,18 @@ def _features(span: str, before: str, after: str) -> tuple[int, ...]:
 _WIDTH = 28
 
 
-def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int, tuple[int, ...]]]]:
-    """Atoms of a stretch, and its segments: first atom, end atom, start, end, features."""
+def segments_of(text: str) -> Iterator[tuple[int, int, int, int, tuple[int, ...]]]:
+    """Candidate segments of a stretch: first atom, end atom, start, end, features; by first atom."""
     atoms = [m.span() for m in _ATOM.finditer(text)]
-    opens = [text[a].isalnum() or text[a] in "+(" for a, _ in atoms]
-    closes = [text[b - 1].isalnum() for _, b in atoms]
-    marked = np.concatenate([[0], np.cumsum([bool(_TRIGGER.search(text, a, b)) for a, b in atoms])]).tolist()
-    found = []
+    marks = list(accumulate((bool(_TRIGGER.search(text, a, b)) for a, b in atoms), initial=0))
     for i, (a, _) in enumerate(atoms):
-        if opens[i]:
+        if text[a].isalnum() or text[a] in "+(":
             for j in range(i + 1, min(i + LONGEST, len(atoms)) + 1):
                 b = atoms[j - 1][1]
-                if closes[j - 1] and marked[j] > marked[i] and b - a >= 7:
-                    found.append((i, j, a, b, _features(text[a:b], text[max(a - 1, 0):a], text[b:b + 2])))
-    return len(atoms), found
+                if b - a > WIDEST:
+                    break
+                if b - a >= 7 and marks[j] > marks[i] and text[b - 1].isalnum():
+                    yield i, j, a, b, _features(text[a:b], text[max(a - 1, 0):a], text[b:b + 2])
 
 
 class SegmentModel:
@@ -154,40 +156,47 @@ class SegmentModel:
 
     def __init__(self):
         self.weights = np.zeros((len(KINDS), _WIDTH))
+        self.best: dict[tuple[int, ...], tuple[float, str]] = {}  # score and kind of segments by their features
 
     def _scores(self, segments) -> np.ndarray:
         return np.array([self.weights[:, list(s[4])].sum(1) for s in segments]).reshape(-1, len(KINDS))
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """The best-scoring entities of a stretch."""
-        n, segments = candidates(text)
-        if not segments:
-            return []
-        scores = self._scores(segments)
-        best, kinds = scores.max(1).tolist(), scores.argmax(1).tolist()
-        ending: dict[int, list[int]] = {}
-        for k, segment in enumerate(segments):
-            if best[k] > 0:
-                ending.setdefault(segment[1], []).append(k)
-        total, last = [0.0] * (n + 1), [-1] * (n + 1)
-        for j in range(1, n + 1):
-            total[j] = total[j - 1]
-            for k in ending.get(j, ()):
-                if total[segments[k][0]] + best[k] > total[j]:
-                    total[j], last[j] = total[segments[k][0]] + best[k], k
-        found, j = [], n
-        while j:
-            if last[j] < 0:
-                j -= 1
+        """The best-scoring entities of a stretch.
+
+        Only the best segment to end at each atom is kept, so memory grows with the atoms and not with the candidates.
+        """
+        total = [0.0]  # the best score of the text before each atom so far
+        ending: dict[int, tuple[float, str, int, int, int]] = {}
+
+        def reach(atom: int) -> None:
+            while len(total) <= atom:
+                total.append(max(total[-1], ending[len(total)][0] if len(total) in ending else 0.0))
+
+        for i, j, a, b, features in segments_of(text):
+            if features not in self.best:
+                scores = self.weights[:, list(features)].sum(1)
+                self.best[features] = float(scores.max()), KINDS[scores.argmax()]
+            score, kind = self.best[features]
+            if score > 0:
+                reach(i)
+                if j not in ending or total[i] + score > ending[j][0]:
+                    ending[j] = total[i] + score, kind, a, b, i
+        reach(max(ending, default=0))
+        found, at = [], len(total) - 1
+        while at:
+            if at in ending and ending[at][0] > total[at - 1]:
+                _, kind, a, b, at = ending[at]
+                found.append((kind, a, b))
             else:
-                segment = segments[last[j]]
-                found.append((KINDS[kinds[last[j]]], segment[2], segment[3]))
-                j = segment[0]
+                at -= 1
         return found[::-1]
 
     def fit(self, examples: list[tuple[str, list[tuple[str, int, int]]]], passes: int = 12) -> SegmentModel:
         """Gradient ascent on the likelihood of the examples' spans among all cuts of their texts."""
-        cases = [(*candidates(text), {(a, b): KINDS.index(kind) for kind, a, b in spans}) for text, spans in examples]
+        self.best.clear()
+        cases = [(len(_ATOM.findall(text)), list(segments_of(text)), {(a, b): KINDS.index(kind) for kind, a, b in spans})
+                 for text, spans in examples]
         steps = np.full_like(self.weights, 1e-6)
         for _ in range(passes):
             for n, segments, truth in cases:
@@ -279,11 +288,13 @@ def all_spans(text: str, model: SegmentModel) -> tuple[list, list]:
     if not _TRIGGER.search(text):
         return [], []
     base = pattern_spans(text)
+    starts, ends = zip(*sorted((a, b) for _, a, b in base)) if base else ((), ())
+    farthest = [0, *accumulate(ends, max)]  # where the first so many spans reach
     added = []
     for begin, end in stretches(text):
-        if not any(a <= begin and b >= end for _, a, b in base):
+        if farthest[bisect_right(starts, begin)] < end:
             added += [(kind, begin + a, begin + b) for kind, a, b in model.spans(text[begin:end])]
-    added = [x for x in added if not any(x[1] < b and a < x[2] for _, a, b in base)] if base else added
+    added = [x for x in added if farthest[bisect_left(starts, x[2])] <= x[1]]
     return base, sorted(base + added, key=lambda x: (KINDS.index(x[0]), x[1]))
 
 
