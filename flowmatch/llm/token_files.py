@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from tokenizers import Tokenizer
 
 from flowmatch.llm.batches import binary_column, stored, text_slices, values_of
 from flowmatch.llm.classifiers import row_sums
@@ -98,16 +99,15 @@ def _id_counts(tokens: DataFrame, dtype: str) -> DataFrame:
             .groupBy("id").agg(F.sum("n").alias("n")))
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int | None = None,
-                      vocabulary: int = 1 << 16) -> None:
+def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int | None = None) -> None:
     """Tokenize whole texts and write them to ``path`` in ascending doc_id.
 
-    ``vocabulary`` bounds the ids (it only sets the width of intermediate values). A null text is
-    an empty one. Rows with one doc_id stay separate, shorter ones first; null ids come first. An
+    A null text is an empty one. Rows with one doc_id stay separate, shorter ones first; null ids come first. An
     empty table gives empty files.
     """
     spark = docs.sparkSession
-    dtype = "<u2" if vocabulary <= 1 << 16 else "<u4"
+    highest = max(end_id or 0, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
+    dtype = "<u2" if highest < 1 << 16 else "<u4"  # of intermediate values
     tokens = stored(tokenized(docs, tokenizer_path, end_id, dtype), "tokens")
     counts = _id_counts(tokens, dtype).collect()  # one row for each vocabulary entry at most
     ids = [row.id for row in sorted(counts, key=lambda row: (-row.n, row.id))]

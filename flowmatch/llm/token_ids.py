@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words that an encoder remembers (about 200 MB); then it starts afresh.
-WORDS_KEPT = 1_000_000
+#: Distinct words that an encoder remembers (about 200 MB), and their characters; then it starts afresh.
+WORDS_KEPT, CHARACTERS_KEPT = 1_000_000, 20_000_000
 
 
 class _Numbers(dict):
@@ -18,9 +18,11 @@ class _Numbers(dict):
 
     def __init__(self):
         self.new: list[str] = []
+        self.characters = 0
 
     def __missing__(self, key: str) -> int:
         self.new.append(key)
+        self.characters += len(key)
         number = self[key] = len(self)
         return number
 
@@ -31,13 +33,14 @@ class TokenEncoder:
     A byte-level pre-tokenizer never joins what stands before a single space to what follows it,
     so a text's ids are those of its first word and of its other words, each led by a space. Texts
     with a space between other blanks or at the end, and all texts where the file has a normalizer or
-    another pre-tokenizer, are encoded as a whole. Special tokens' strings inside a text are ordinary text.
+    another pre-tokenizer, are encoded as a whole, and so are texts that hold the string of a special token,
+    which becomes that token's id.
     """
 
     def __init__(self, path: str, end_id: int | None):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id = end_id
         plan = json.loads(self.tokenizer.to_str())
         cut = plan["pre_tokenizer"] or {}
@@ -69,12 +72,13 @@ class TokenEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts (null: none), each closed by the end id, and the count of each text."""
-        if len(self.words) > WORDS_KEPT:
+        if len(self.words) > WORDS_KEPT or self.words.characters > CHARACTERS_KEPT:
             self._forget()
         rest: list[str] = []
         heads, sizes = [], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
-            head, *words = text.split(" ") if text and self.by_word and text[-1] != " " else [text or ""]
+            by_word = text and self.by_word and text[-1] != " " and not any(token in text for token in self.special)
+            head, *words = text.split(" ") if by_word else [text or ""]
             heads.append(head)
             rest += words
             sizes[row] = len(words)
