@@ -65,11 +65,6 @@ def frame_streams(frames: DataFrame) -> DataFrame:
     return segment_streams(P.frame_segments(frames))
 
 
-def capture_streams(listing: DataFrame) -> DataFrame:
-    """Normalized directed streams from capture files."""
-    return frame_streams(pcap.read_pcap(listing))
-
-
 def session_text_streams(segments: DataFrame, idle_timeout: float = 120.0) -> DataFrame:
     """Normalized directed streams per idle-separated session."""
     return FL.normalize_streams(FL.session_streams(segments, idle_timeout).drop("n_segments"))
@@ -98,8 +93,13 @@ def scan_frames(frames: DataFrame, feeds: DataFrame, out_dir: str) -> DataFrame:
 
 def scan_captures(listing: DataFrame, feeds: DataFrame, out_dir: str) -> DataFrame:
     """Capture files and rule feeds in, alert table out; unreadable files are reported."""
-    write_table(pcap.capture_file_errors(listing), f"{out_dir}/capture_file_errors")
-    return _detect_and_write(capture_streams(listing), feeds, out_dir)
+    return scan_records(*pcap.read_pcap_once(listing, f"{out_dir}/records"), feeds, out_dir)
+
+
+def scan_records(frames: DataFrame, errors: DataFrame, feeds: DataFrame, out_dir: str) -> DataFrame:
+    """The alert table of frames cut from capture files; ``errors`` are the files that had problems."""
+    write_table(errors, f"{out_dir}/capture_file_errors")
+    return _detect_and_write(frame_streams(frames), feeds, out_dir)
 
 
 def scan_sessions(segments: DataFrame, feeds: DataFrame, out_dir: str,
@@ -133,14 +133,11 @@ def ingest_capture_files(listing: DataFrame, out_dir: str) -> DataFrame:
     if path_exists(spark, manifest_path):
         done = spark.read.schema("path string, modification_time timestamp, length bigint").parquet(manifest_path)
         todo = listing.join(done, ["path", "modification_time", "length"], "left_anti")
-    frames = pcap.read_pcap(todo.select("path", "content"), with_file=True)
-    frames = frames.withColumn("day", F.to_date("ts"))
-    (frames.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    frames, errors = pcap.read_pcap_once(todo, f"{out_dir}/new_records")
+    (frames.withColumn("day", F.to_date("ts")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("capture_id", "day", "capture_file").parquet(f"{out_dir}/frames"))
-    status = pcap.capture_file_status_with_name(todo.select("path", "content"))
-    (status.filter(F.col("problem").isNotNull()).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("capture_file")
-        .parquet(f"{out_dir}/capture_file_errors"))
+    (errors.withColumn("capture_file", pcap.file_name_of(F.col("path"))).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("capture_file").parquet(f"{out_dir}/capture_file_errors"))
     (todo.select("path", "modification_time", "length").write.mode("append")
         .parquet(manifest_path))
     return read_frames_table(spark, f"{out_dir}/frames")

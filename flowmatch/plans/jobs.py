@@ -54,8 +54,9 @@ def read_pcap_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Frames of every capture file; unreadable or truncated files are reported beside them."""
     listing = read_pcap_listing(spark, base_dir)
     out = _out(spark, "read_pcap", out_dir)
-    B.write_table(pcap.capture_file_errors(listing), f"{out}/capture_file_errors")
-    return B.write_table(pcap.read_pcap(listing), f"{out}/frames")
+    frames, errors = pcap.read_pcap_once(listing, f"{out}/frames")
+    B.write_table(errors, f"{out}/capture_file_errors")
+    return frames.drop("capture_file")
 
 
 def capture_file_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:

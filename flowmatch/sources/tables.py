@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmatch.session import ensure_utc, qualified_path
+from flowmatch.session import ensure_utc
+from flowmatch.sources.files import list_files, read_files
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -57,11 +58,9 @@ def read_rule_feeds(spark: SparkSession, base_dir: str, name: str = "rule_feeds"
 
 
 def list_rule_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of rule files as feeds: rule_file (the path below the folder), fetched_at, body."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    below = F.substring("path", F.lit(len(qualified_path(spark, folder)) + 2), F.length("path"))
-    return files.select(below.alias("rule_file"), F.col("modificationTime").alias("fetched_at"),
-                        F.col("content").cast("string").alias("body"))
+    """All files of a folder as rule feeds: rule_file (the path below the folder), fetched_at, body."""
+    return read_files(list_files(spark, folder)).select(
+        F.col("name").alias("rule_file"), F.col("modification_time").alias("fetched_at"), F.col("content").cast("string").alias("body"))
 
 
 def read_watchlist(spark: SparkSession, base_dir: str, list_name: str,

@@ -15,7 +15,7 @@ from flowmatch.plans import jobs
 from flowmatch.plans import operations as O
 from flowmatch.session import scratch_path
 from flowmatch.sources import pcap
-from flowmatch.sources.files import write_files
+from flowmatch.sources.files import list_files, write_files
 from flowmatch.sources.tables import read_frames, read_pcap_listing, read_rule_feeds
 
 
@@ -118,7 +118,8 @@ def test_carved_captures_hold_the_frames_of_alerted_connections(spark, base):
     packets = flow_keys(P.decode_packets(frames).filter("src_port is not null")).join(alerted, FLOW_KEY, "left_semi")
     expected = rows(packets.select("capture_id", "packet_no").distinct().join(
         frames.dropDuplicates(["capture_id", "packet_no"]), ["capture_id", "packet_no"]).select("capture_id", "ts", "frame"))
-    files = pcap.list_capture_files(spark, f"{out}/captures")
+    files = list_files(spark, f"{out}/captures")
     assert files.count() == carved.count() > 0
-    assert rows(pcap.read_pcap(files).select("capture_id", "ts", "frame")) == expected
+    found, errors = pcap.read_capture_folder(files, f"{out}/read-again")
+    assert rows(found.select("capture_id", "ts", "frame")) == expected and not errors.count()
     assert carved.agg(F.sum("frames")).first()[0] == sum(expected.values())
