@@ -272,10 +272,13 @@ def packet_sessions(segments: DataFrame, idle_timeout: float = 120.0, range_bits
 
 def session_streams(segments: DataFrame, idle_timeout: float = 120.0) -> DataFrame:
     """Stitched streams per connection direction and idle-separated session, as a live job ends up with them."""
-    sessions = packet_sessions(segments, idle_timeout)
-    stitched = _stitched(sessions, DIRECTED_KEY + ["session_no", "session_start"])
-    return _as_sender_receiver(stitched).select(
-        *STREAM_KEY, "direction", "session_start", "payload", "n_segments")
+    return stitched_sessions(packet_sessions(segments, idle_timeout), ["session_no", "session_start"]).drop("session_no")
+
+
+def stitched_sessions(sessions: DataFrame, session: list[str]) -> DataFrame:
+    """Stitched streams of keyed segments that carry the columns ``session`` of their session."""
+    return _as_sender_receiver(_stitched(sessions, DIRECTED_KEY + session)).select(
+        *STREAM_KEY, "direction", *session, "payload", "n_segments")
 
 
 def flow_summary(segments: DataFrame) -> DataFrame:

@@ -379,6 +379,13 @@ def live_alerts_once_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.first_emissions(L.live_alerts(spark, out)).select(*LIVE_COLUMNS)
 
 
+def live_alerts_final_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live alerts once for each session, when it is over, with its start and end."""
+    out = _out(spark, "live_alerts_final", out_dir)
+    index = L.gather_rules(spark, read_rule_feeds(spark, base_dir), out)
+    return L.live_final_alerts(L.segments_stream(spark, base_dir), index, out)
+
+
 def alert_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _live(spark, base_dir, "alert_feed", outputs={"feed": L.live_feed_output()})
     return L.live_alerts(spark, out, "feed").select(*A.FEED_COLUMNS)

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from flowmatch.operators import alerts as A
 from flowmatch.operators import packets as P
 
-from flowmatch.operators.detection import RuleIndex
+from flowmatch.operators import flows as FL
+from flowmatch.operators.detection import RuleIndex, detect_with_index
 from flowmatch.plans.batch import ingest_rule_feeds
 from flowmatch.sources import pcap
 from flowmatch.sources.tables import table_path
-from flowmatch.streaming.detection import live_outputs, read_batches
+from flowmatch.session import path_exists
+from flowmatch.streaming.detection import live_outputs, read_batches, write_batch
 from flowmatch.streaming.reassembly import stream_reassemble
+from flowmatch.streaming.sessions import SESSION, closed_sessions, waiting_sessions
 
 SEGMENT_DDL = ("capture_id string, packet_no bigint, ts timestamp, src_ip string, src_port int, "
                "dst_ip string, dst_port int, seq bigint, payload binary")
@@ -114,6 +117,32 @@ def live_detect(segments: DataFrame, index_fn: Callable[[], RuleIndex], out_dir:
     run_available(events, handler, f"{out_dir}/_checkpoints/{name}")
 
 
+def live_final_alerts(segments: DataFrame, index: RuleIndex, out_dir: str, idle_timeout: float = 120.0,
+                      lateness: float = 600.0) -> DataFrame:
+    """Alerts of a segment stream, once for each session, when it is over.
+
+    Nothing is searched earlier, so an alert that later bytes undo or move never appears. Sessions still open when
+    the available input ends are searched last, into a folder of their own that the next run replaces: it goes
+    on with them.
+    """
+    spark, path, checkpoint = segments.sparkSession, f"{out_dir}/alerts", f"{out_dir}/_checkpoints/final"
+
+    def search(sessions: DataFrame, batch: int | str) -> None:
+        streams = FL.normalize_streams(FL.stitched_sessions(sessions, SESSION))
+        alerts = detect_with_index(streams, index, extra_cols=SESSION[1:])
+        write_batch(alerts, path, batch)
+
+    def waiting() -> DataFrame:
+        return waiting_sessions(spark, checkpoint, idle_timeout)
+
+    closed = closed_sessions(segments, idle_timeout, lateness)
+    nothing = spark.createDataFrame([], closed.schema)
+    search(nothing, "open")
+    run_available(closed, search, checkpoint)
+    search(waiting() if path_exists(spark, f"{checkpoint}/state") else nothing, "open")
+    return read_batches(spark, path)
+
+
 def live_alerts(spark: SparkSession, out_dir: str, name: str = "alerts") -> DataFrame:
     return read_batches(spark, f"{out_dir}/{name}")
 
