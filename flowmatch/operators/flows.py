@@ -88,10 +88,11 @@ def _skip() -> Column:
     return F.greatest(F.coalesce(F.col("covered") - F.col("seq"), F.lit(0)), F.lit(0))
 
 
-def _stitched(keyed: DataFrame, group_cols: list[str],
-              range_bits: int = SEQ_RANGE_BITS) -> DataFrame:
+def _stitched(keyed: DataFrame, group_cols: list[str], range_bits: int = SEQ_RANGE_BITS,
+              packets: bool = False) -> DataFrame:
     """One row per group with its stitched bytes, the number of non-empty segments and the time
-    span of all segments.
+    span of all segments. With ``packets`` also those whose bytes are in the stream, in its order:
+    packet_no, ts and size (bytes taken from it).
 
     Groups always include the connection key; the range pieces are brought together by
     connection, so a later per-connection step needs no further exchange.
@@ -100,13 +101,17 @@ def _stitched(keyed: DataFrame, group_cols: list[str],
     piece = F.when(skip < seg_len, F.substring("payload", (skip + 1).cast("int"),
                                                (seg_len - skip).cast("int"))
                    ).otherwise(F.lit(b"").cast("binary"))
+    taken = F.when(F.length("piece") > 0, F.struct("seq", "packet_no", "ts", F.length("piece").alias("size")))
+    of_range, of_group = ([F.collect_list(taken).alias("_packets")],
+                          [F.sort_array(F.flatten(F.collect_list("_packets"))).alias("packets")]) if packets else ([], [])
     ranges = covered_before(keyed, group_cols, range_bits).withColumn("piece", piece).groupBy(
         *group_cols, "_range").agg(
+        *of_range,
         F.expr("listagg(piece) WITHIN GROUP (ORDER BY seq, packet_no)").alias("_piece"),
         F.count_if(_has_payload()).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     return ranges.repartition(*FLOW_KEY).groupBy(*group_cols).agg(
         F.expr("listagg(_piece) WITHIN GROUP (ORDER BY _range)").alias("payload"),
-        F.sum("_n").alias("n_segments"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
+        F.sum("_n").alias("n_segments"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"), *of_group,
     )
 
 
@@ -146,6 +151,12 @@ def reassemble_streams(segments: DataFrame, range_bits: int = SEQ_RANGE_BITS) ->
         *STREAM_KEY, "direction", "payload", "n_segments")
 
 
+def reassemble_packets(segments: DataFrame) -> DataFrame:
+    """Stitched streams with the ``packets`` that their bytes came from, in stream order (packet_no, ts, size)."""
+    stitched = _stitched(payload_segments(segments), DIRECTED_KEY, packets=True)
+    return _as_sender_receiver(stitched).select(*STREAM_KEY, "direction", "payload", "packets")
+
+
 def reassemble_flows(segments: DataFrame) -> DataFrame:
     """One row per connection with both directions' bytes; a silent side is empty, not null."""
     # first_ts / last_ts span every row of the connection, so empty segments are stitched along.

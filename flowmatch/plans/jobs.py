@@ -19,6 +19,7 @@ from flowmatch.operators import alerts as A
 from flowmatch.operators import detection as D
 from flowmatch.operators import flows as FL
 from flowmatch.operators import packets as P
+from flowmatch.operators.evidence import trace_alerts
 from flowmatch.operators import rules as R
 from flowmatch.operators.matching import match_patterns as match_dictionary
 from flowmatch.plans import batch as B
@@ -322,6 +323,12 @@ def alerted_connections_job(spark: SparkSession, base_dir: str, out_dir: str | N
     return A.alerted_connections(alerts, FL.flow_summary(segments))
 
 
+def alert_evidence_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alerts of the segments table with the bytes and packets that they came from."""
+    segments = read_segments(spark, base_dir)
+    return trace_alerts(B.scan_segments(segments, read_rule_feeds(spark, base_dir), _out(spark, "alert_evidence", out_dir)), segments)
+
+
 def rule_hit_streams_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per rule, the streams of the segments table that it fired on."""
     return A.rule_hit_streams(B.scan_segments(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir),
