@@ -1,7 +1,7 @@
 """Executor-side multi-pattern search (Aho-Corasick) over Arrow batches.
 
 A dictionary is shipped to executors as a broadcast list of patterns; each Python worker builds
-one automaton per broadcast and keeps it for later tasks. Offsets are zero-based, end-exclusive
+one automaton per broadcast and keeps the latest few for later tasks. Offsets are zero-based, end-exclusive
 code points; overlapping and nested occurrences are all reported.
 """
 
@@ -16,6 +16,8 @@ try:
 except ImportError:
     ahocorasick = None
 
+#: Automata that a worker keeps, the latest ones.
+KEPT = 4
 _AUTOMATA: dict = {}
 
 
@@ -52,6 +54,8 @@ def build_automaton(patterns):
 def automaton_for(key, patterns_fn):
     automaton = _AUTOMATA.get(key)
     if automaton is None and key not in _AUTOMATA:
+        while len(_AUTOMATA) >= KEPT:
+            del _AUTOMATA[next(iter(_AUTOMATA))]
         automaton = build_automaton(patterns_fn())
         _AUTOMATA[key] = automaton
     return automaton

@@ -298,8 +298,9 @@ def carve_alert_captures_job(spark: SparkSession, base_dir: str, out_dir: str |
 def alert_lines_job(spark: SparkSession, base_dir: str, style: str = "batch") -> DataFrame:
     out = _out(spark, "alert_lines")
     alerts = B.scan_segments(read_segments(spark, base_dir), read_rule_feeds(spark, base_dir), out)
-    A.alert_lines(alerts, style).write.mode("overwrite").text(f"{out}/lines")
-    return spark.read.text(f"{out}/lines")
+    lines = A.alert_lines(alerts, style)
+    lines.write.mode("overwrite").text(f"{out}/lines")
+    return lines  # not read back: a message may hold line ends
 
 
 def alert_json_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

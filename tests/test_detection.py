@@ -72,12 +72,11 @@ def test_offsets_are_in_normalized_text(spark):
 
 
 def test_sample_rules_and_offsets(spark):
-    segs = segments_df(spark, [("10.0.0.1", 12345, "10.0.0.2", 80, 1,
-                                b"random data union select inside request")])
+    segs = segments_df(spark, [("10.0.0.1", 40001, "10.0.0.2", 80, 1, b"id=7%20UNION+x Union Select pin")])
     streams = FL.normalize_streams(FL.reassemble_streams(segs))
     rules = rules_from_text(spark, SAMPLE_RULES_TEXT, SAMPLE_RULES_FILE)
     got = [(r["sid"], r["pattern"], r["start_pos"], r["end_pos"]) for r in D.detect(streams, rules).collect()]
-    assert got == [(1001, "union select", 12, 24)]
+    assert got == [(1001, "union select", 13, 25)]
 
 
 @pytest.mark.parametrize("native_max_patterns", [0, 16])
@@ -98,21 +97,20 @@ def test_sample_rules_on_both_search_plans(spark, native_max_patterns):
 
 
 def test_alert_layouts(spark):
-    segs = segments_df(spark, [("10.0.0.1", 12345, "10.0.0.2", 80, 1, b"GET /test UNION SELECT something")])
+    segs = segments_df(spark, [("10.0.0.1", 40001, "10.0.0.2", 8081, 1, b"POST /cart?x=..%2F..%2Fkeys")])
     streams = FL.normalize_streams(FL.reassemble_streams(segs))
-    rules = rules_from_text(spark, 'alert tcp any any -> any 80 (msg:"SQLi"; content:"UNION SELECT"; '
-                                   'nocase; sid:9001;)', "t.rules")
+    rules = rules_from_text(spark, 'alert tcp any any -> any 8081 (msg:"Path climbs"; content:"../../"; sid:42;)', "t.rules")
     alerts = D.detect(streams, rules)
     r = alerts.first()
-    assert (r["start_pos"], r["end_pos"]) == (10, 22)
+    assert (r["start_pos"], r["end_pos"]) == (13, 19)
     assert A.alert_lines(alerts, "batch").first()["value"] == \
-        "[ALERT] SID 9001 | SQLi | ('10.0.0.1', 12345) -> ('10.0.0.2', 80) | pattern=union select"
+        "[ALERT] SID 42 | Path climbs | ('10.0.0.1', 40001) -> ('10.0.0.2', 8081) | pattern=../../"
     assert A.alert_lines(alerts, "live").first()["value"] == \
-        "[ALERT] 9001 SQLi ('10.0.0.1', 12345)->('10.0.0.2', 80) pat=union select"
+        "[ALERT] 42 Path climbs ('10.0.0.1', 40001)->('10.0.0.2', 8081) pat=../../"
     back = A.read_alert_json(A.alert_json(alerts)).collect()
     assert [tuple(x) for x in back] == [tuple(x) for x in alerts.drop("capture_id").collect()]
     feed = A.alert_feed(alerts).first()
-    assert (feed["src"], feed["dst"]) == ("10.0.0.1:12345", "10.0.0.2:80")
+    assert (feed["src"], feed["dst"]) == ("10.0.0.1:40001", "10.0.0.2:8081")
 
 
 def test_candidates_headers_and_regex_pairs(spark):
