@@ -25,13 +25,16 @@ from flowmatch.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from all labelled documents."""
+    """Documents that the quality classifier accepts; it learns from all labelled documents.
+
+    Null and empty texts are scored like any other, by their structure alone.
+    """
     model = QualityModel().fit(*labelled_sample(docs, read_table(spark, sf_dir, "labels"), "quality"))
     return keep_documents(docs, model, 1)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage that the toxicity classifier rejects."""
+    """Documents without a passage that the toxicity classifier rejects; null and empty texts are scored, too."""
     model = ToxicityModel().fit(*labelled_sample(docs, read_table(spark, sf_dir, "labels"), "toxic"))
     return keep_documents(docs, model, 0)
 
@@ -39,18 +42,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, and those without a group.
 
-    Every row counts for itself, also where ids are null (these come last) or stand in several rows.
+    Every row counts for itself, also where ids are null (these come last) or stand in several rows. Null texts
+    and those without words are no one's duplicates and stay.
     """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    linked = link_near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
-    linked = linked.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
-    first = linked.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
-    copies = stored(linked.join(first.select("first.row"), "row", "left_anti").select("row"), "copies")
-    return rows.join(copies, "row", "left_anti").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    linked = link_near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    linked = linked.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    first = linked.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", row)).alias("first"))
+    copies = stored(linked.join(first.select(f"first.{row}"), row, "left_anti").select(row), "copies")
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data in their texts masked and ``n_chars`` brought up to date."""
+    """All documents, with personal data in their texts masked and ``n_chars`` brought up to date; null texts stay null."""
     masked = mask_personal_data(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -58,7 +65,10 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the remaining documents with their ids and places in sequences of 1024 tokens."""
+    """Pieces of the remaining documents with their ids and places in sequences of 1024 tokens.
+
+    A null or empty text is one piece that holds only the closing id.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), END_ID, 1024)
 
 
