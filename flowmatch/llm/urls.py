@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}
 #: Leading hex digits of an expression's digest that the join compares first.
 PREFIX_DIGITS = 8
+#: Characters of rules that are broadcast; a longer list is joined by shuffle.
+BROADCAST_CHARS = 32 << 20
+#: Ways that pages sharing an expression are spread over in that shuffle.
+SPREAD = 64
 
 
 def url_host(url: Column) -> Column:
@@ -38,8 +42,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default:
 
     A URL is expanded into its host suffixes times its path prefixes of the lengths that rules have.
     Short prefixes of their digests are joined with those of the rules, full digests confirm the
-    hits, and each row keeps its best rule. Expressions of a row collapse before the one shuffle,
-    which is by row, so a host with very many pages is spread like any other.
+    hits, and each row keeps its best rule. The rules are broadcast, so pages are only shuffled by
+    row, and a host with very many pages is spread like any other. A list of more than
+    ``BROADCAST_CHARS`` characters is copied ``SPREAD`` times instead and shuffled with the pages, those
+    of one host going to as many tasks.
     """
     listed = pages.sparkSession.createDataFrame(
         [(v, h.translate(_LOWER), p) for v, h, p in rules], "verdict string, rule_host string, rule_path string")
@@ -49,6 +55,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default:
         F.struct((F.length("rule_host") + F.length("rule_path")).alias("size"),
                  F.length("rule_host").alias("host_size"),
                  F.concat("rule_host", "rule_path").alias("rule"), "verdict").alias("found"))
+    keys = ["short"]
+    if sum(len(host) + len(path) for _, host, path in rules) <= BROADCAST_CHARS:
+        listed = F.broadcast(listed)
+    else:
+        listed = listed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        keys.append("part")
     page = pages.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("page_key"),
                         url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.", -1)
@@ -59,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default:
                            lambda n: F.col("path").substr(F.lit(1), n))
     digests = F.flatten(F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: _digest(h, p))))
     best = (page.withColumn("digest", F.explode(digests)).withColumn("short", F.substring("digest", 1, PREFIX_DIGITS))
-            .join(listed, "short", "left")
+            .withColumn("part", (F.col("row") % SPREAD).cast("int")).join(listed, keys, "left")
             .groupBy("row", "page_key", "host", "path")
             .agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("found"))).alias("best")))
     return best.select(F.col("page_key").alias(key), "host", "path", F.col("best.rule").alias("rule"),
