@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -15,8 +16,10 @@ from flowmatch.workers import ship_package
 CENTRE_SAMPLE = 20_000
 #: Vectors that a cluster holds on average, unless that takes more than the most clusters.
 LIST_SIZE, MOST_LISTS = 128, 4096
-#: Rows of one posting list, or of one candidate block, that a task holds at once; queries likewise.
+#: Rows of one posting list, or candidates of an exact search, that are compared at once; queries likewise.
 BLOCK, QUERY_BLOCK = 4096, 512
+#: Bytes of query vectors that are broadcast at once in an exact search; more of them take another scan.
+BROADCAST_BYTES = 32 << 20
 #: Queries compared with all vectors, to learn how many lists a query has to read.
 TRIALS = 256
 
@@ -277,14 +280,14 @@ def _nearest(listed, asking, count, longest, k, lists, ratio, copies, copy_ratio
             .applyInArrow(compare, "query bigint, vec_id bigint, score double"))
 
 
-def _read_lists(weights: np.ndarray, values: np.ndarray, k: int) -> list[np.ndarray]:
+def _read_lists(weights: np.ndarray, values: np.ndarray, k: int, reached: np.ndarray) -> list[np.ndarray]:
     """For each query, the rows of ``values`` that may be among its ``k`` highest sums.
 
     Each component has its values in sorted order, read from the top for a positive weight and from the
     bottom for a negative one, all lists to the same depth. A value read counts in full. One not yet
     read lies between the list's far end and the last value read, which bounds every row's sum from
     both sides. Reading goes deeper for the queries that still have more than ``k`` rows whose upper
-    bound reaches the ``k``-th highest lower bound.
+    bound reaches the ``k``-th highest lower bound, or the sum that ``reached`` gives for the query.
     """
     order = np.sort(values, axis=0)
     plus, minus = np.maximum(weights, 0), np.minimum(weights, 0)
@@ -299,7 +302,7 @@ def _read_lists(weights: np.ndarray, values: np.ndarray, k: int) -> list[np.ndar
         lower = (plus[waiting] @ np.where(from_top, values, order[0]).T
                  + minus[waiting] @ np.where(from_bottom, values, order[-1]).T)
         least = np.partition(lower, -min(k, n), axis=1)[:, -min(k, n), None]
-        able = upper >= least
+        able = upper >= np.maximum(least, reached[waiting, None])
         done = (able.sum(1) <= 4 * k) | (part == 1)
         for i in np.flatnonzero(done):
             chosen[waiting[i]] = np.flatnonzero(able[i])
@@ -309,6 +312,42 @@ def _read_lists(weights: np.ndarray, values: np.ndarray, k: int) -> list[np.ndar
     return chosen
 
 
+class _Best:
+    """The highest sums so far of queries with vectors of one length."""
+
+    def __init__(self, queries: np.ndarray, askers: np.ndarray, weights: np.ndarray, k: int):
+        self.queries, self.askers, self.weights, self.k = queries, askers, weights, k
+        self.ids = np.zeros((len(askers), k), np.int64)
+        self.scores = np.zeros((len(askers), k), np.int64)
+        self.held = np.zeros(len(askers), int)
+
+    def add(self, ids: np.ndarray, values: np.ndarray) -> None:
+        most = float(np.abs(values).max()) * float(np.abs(self.weights).max()) * values.shape[1]
+        kind = np.float64 if most < 2 ** 53 else np.int64
+        values = values.astype(kind)
+        for start in range(0, len(self.askers), QUERY_BLOCK):
+            part = slice(start, start + QUERY_BLOCK)
+            weights = self.weights[part].astype(kind)
+            asked = ids[np.isin(ids, self.askers[part])]
+            own = int(np.unique(asked, return_counts=True)[1].max(initial=0))  # rows that may not answer
+            reached = np.where(self.held[part] == self.k, self.scores[part, -1], np.iinfo(np.int64).min)
+            for i, at in enumerate(_read_lists(weights, values, self.k + own, reached), start):
+                at = at[ids[at] != self.askers[i]]
+                if len(at):
+                    held = self.held[i]
+                    all_ids = np.concatenate([self.ids[i, :held], ids[at]])
+                    scores = np.concatenate([self.scores[i, :held], (values[at] @ weights[i - start]).astype(np.int64)])
+                    best = np.lexsort((all_ids, -scores))[:self.k]
+                    self.held[i] = len(best)
+                    self.ids[i, :len(best)], self.scores[i, :len(best)] = all_ids[best], scores[best]
+
+    def rows(self) -> pa.RecordBatch:
+        query, place = np.nonzero(np.arange(self.k) < self.held[:, None])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (self.queries[query], self.askers[query], self.ids[query, place], self.scores[query, place])],
+            names=["query", "query_id", "vec_id", "score"])
+
+
 def highest_sums(vectors: DataFrame, queries: Column, k: int = 10, scale: int = 1024) -> DataFrame:
     """For each row that ``queries`` selects, the ``k`` other rows of highest integer inner product.
 
@@ -318,48 +357,44 @@ def highest_sums(vectors: DataFrame, queries: Column, k: int = 10, scale: int =
     candidates. Rows that repeat a vec_id count each for itself as candidates, but never answer their own id.
     Equal rows ask once; an id with several vectors gets ``k`` rows for each of them.
 
-    Candidates and queries meet in blocks of bounded size, and each block reads its candidates' sorted
-    component lists only as deep as the queries need. Sums are exact below 2^63.
+    Queries are broadcast in groups of about ``BROADCAST_BYTES``. For each group the tasks go through the
+    candidates where they lie, block by block, and read a block's sorted component lists only as deep as its
+    queries need. Only the ``k`` best rows that a task finds for a query are shuffled. Sums are exact below 2^63.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     whole = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * scale).cast("bigint"))
-    rows = (vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-            .select(F.col("vec_id").cast("bigint"), whole.alias("values"), F.size("embedding").alias("size"),
-                    F.coalesce(queries, F.lit(False)).alias("asks")))
-    asking = stored(rows.filter("asks").select("vec_id", "values", "size").distinct()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(vectors.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+                  .select(F.col("vec_id").cast("bigint"), whole.alias("values"), F.coalesce(queries, F.lit(False)).alias("asks"))
+                  .repartition(tasks), "candidates")
+    asking = stored(rows.filter("asks").select("vec_id", "values").distinct()
                     .withColumn("query", F.monotonically_increasing_id()), "queries")
-    n_blocks, n_asked = -(-rows.count() // BLOCK) or 1, -(-asking.count() // QUERY_BLOCK) or 1
-
-    def blocks(part: DataFrame, number: int, name: str, other: int, other_name: str, *more: str) -> DataFrame:
-        return (part.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(number)).alias(name))
-                .agg(F.collect_list(F.struct("vec_id", "values", *more)).alias("rows"))
-                .select("size", name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other - 1).cast("bigint"))).alias(other_name),
-                        F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.values").alias(f"{name}_values"),
-                        *[F.col(f"rows.{column}").alias(column) for column in more]))
-
-    pairs = (blocks(rows, n_blocks, "held", n_asked, "asked")
-             .join(blocks(asking, n_asked, "asked", n_blocks, "held", "query"), ["size", "held", "asked"])
-             .select("held_ids", "held_values", "asked_ids", "asked_values", "query"))
-
-    def search(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, values, askers, weights, queries = (batch.column(c)[i].values.to_numpy(zero_copy_only=False)
-                                                         for c in range(5))
-                values, weights = values.reshape(len(ids), -1), weights.reshape(len(askers), -1)
-                most = float(np.abs(values).max()) * float(np.abs(weights).max()) * values.shape[1]
-                kind = np.float64 if most < 2 ** 53 else np.int64
-                asked = ids[np.isin(ids, askers)]
-                own = int(np.unique(asked, return_counts=True)[1].max(initial=0))  # rows that may not answer
-                found = _read_lists(weights.astype(kind), values.astype(kind), k + own)
-                out = []
-                for query, asker, weight, at in zip(queries, askers, weights, found):
-                    at = at[ids[at] != asker]
-                    score = values[at] @ weight
-                    best = np.lexsort((ids[at], -score))[:k]
-                    out.append((np.full(len(best), query), np.full(len(best), asker), ids[at][best], score[best]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)],
-                                                 names=["query", "query_id", "vec_id", "score"])
-
-    return _top(pairs.mapInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint"), k, "query")
+    groups = -(-8 * (asking.agg(F.sum(F.size("values"))).first()[0] or 0) // BROADCAST_BYTES)
+    found = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
+    for group in range(groups):
+        asked = asking.filter(F.pmod(F.xxhash64("query"), F.lit(groups)) == group).toArrow()
+        known = spark.sparkContext.broadcast(_by_length(asked, "query", "vec_id"))
+
+        def search(batches, known=known):
+            best = {size: _Best(*asked, k) for size, asked in known.value.items()}
+            for batch in batches:
+                for part in (batch.slice(i, BLOCK) for i in range(0, batch.num_rows, BLOCK)):
+                    for size, candidates in _by_length(part, "vec_id").items():
+                        if size in best:
+                            best[size].add(*candidates)
+            yield from (one.rows() for one in best.values())
+
+        top = _top(rows.select("vec_id", "values").mapInArrow(search, "query bigint, query_id bigint, vec_id bigint, score bigint"),
+                   k, "query")
+        found = found.unionByName(stored(top, "sums"))
+        known.destroy()
+    return found
+
+
+def _by_length(rows: pa.Table | pa.RecordBatch, *ids: str) -> dict[int, tuple[np.ndarray, ...]]:
+    """The columns ``ids`` and the matrix of ``values``, for each length that these have."""
+    sizes = pc.list_value_length(rows.column("values")).to_numpy()
+    parts = {int(size): rows.take(pa.array(np.flatnonzero(sizes == size))) for size in np.unique(sizes)}
+    return {size: (*(part.column(name).to_numpy() for name in ids), matrix_of(part.column("values"), np.int64))
+            for size, part in parts.items()}
