@@ -7,40 +7,17 @@ code points; overlapping and nested occurrences are all reported.
 
 from __future__ import annotations
 
+import ahocorasick
 import pyarrow as pa
 
 from flowmatch.functions.pyregex import search_all
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
 #: Automata that a worker keeps, the latest ones.
 KEPT = 4
 _AUTOMATA: dict = {}
 
 
-class _NaiveAutomaton:
-    """Fallback when pyahocorasick is missing: same results, one scan per pattern."""
-
-    def __init__(self, patterns):
-        self.patterns = list(patterns)
-
-    def iter(self, text):
-        hits = []
-        for p in self.patterns:
-            start = text.find(p)
-            while start >= 0:
-                hits.append((start + len(p) - 1, (p, len(p))))
-                start = text.find(p, start + 1)
-        hits.sort(key=lambda h: h[0])
-        return hits
-
-
 def build_automaton(patterns):
-    if ahocorasick is None:
-        return _NaiveAutomaton(patterns)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_STRING)
     for p in patterns:
         if p:
@@ -61,25 +38,40 @@ def automaton_for(key, patterns_fn):
     return automaton
 
 
+def _occurrence_rows(batch, id_cols, found):
+    """Rows of id columns, ``pattern``, ``start_pos``, ``end_pos`` for each (row, pattern, start) found in a batch."""
+    rows, patterns, starts = zip(*found) if found else ([], [], [])
+    take = pa.array(rows, pa.int32())
+    ends = [start + len(pattern) for pattern, start in zip(patterns, starts)]
+    cols = [batch.column(c).take(take) for c in id_cols]
+    cols += [pa.array(patterns, pa.string()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
+    return pa.RecordBatch.from_arrays(cols, names=[*id_cols, "pattern", "start_pos", "end_pos"])
+
+
 def occurrence_batches(batches, *, text_col, id_cols, key, patterns_fn):
-    """Yield one row per occurrence: id columns, ``pattern``, ``start_pos``, ``end_pos``."""
+    """Yield one row per occurrence of any pattern of the dictionary."""
     automaton = automaton_for(key, patterns_fn)
     for batch in batches:
-        rows, pats, starts, ends = [], [], [], []
-        if automaton is not None:
-            texts = batch.column(text_col).to_pylist()
-            for i, text in enumerate(texts):
-                if not text:
-                    continue
-                for end, (pat, plen) in automaton.iter(text):
-                    rows.append(i)
-                    pats.append(pat)
-                    starts.append(end - plen + 1)
-                    ends.append(end + 1)
-        take = pa.array(rows, pa.int32())
-        cols = [batch.column(c).take(take) for c in id_cols]
-        cols += [pa.array(pats, pa.string()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
-        yield pa.RecordBatch.from_arrays(cols, names=list(id_cols) + ["pattern", "start_pos", "end_pos"])
+        texts = batch.column(text_col).to_pylist() if automaton is not None else []
+        yield _occurrence_rows(batch, id_cols, [
+            (row, pattern, end - size + 1) for row, text in enumerate(texts) if text
+            for end, (pattern, size) in automaton.iter(text)])
+
+
+def _starts(text, pattern):
+    start = text.find(pattern)
+    while start >= 0:
+        yield start
+        start = text.find(pattern, start + 1)
+
+
+def listed_occurrence_batches(batches, *, text_col, id_cols, patterns_col):
+    """Yield one row per occurrence of the patterns that each row lists for its own text."""
+    for batch in batches:
+        listed = zip(batch.column(text_col).to_pylist(), batch.column(patterns_col).to_pylist())
+        yield _occurrence_rows(batch, id_cols, [
+            (row, pattern, start) for row, (text, patterns) in enumerate(listed)
+            for pattern in patterns for start in _starts(text, pattern)])
 
 
 def pattern_hit_batches(batches, *, text_col, id_cols, key, patterns_fn, regex_fn):

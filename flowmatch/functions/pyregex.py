@@ -8,6 +8,7 @@ inside Arrow-batched pandas UDFs. Compiled patterns are cached per worker proces
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -57,3 +58,49 @@ def search_all(text: str, regexes) -> bool:
         if compiled is None or compiled.search(text) is None:
             return False
     return True
+
+
+#: Characters that match an ASCII letter when case is ignored, though lowercasing does not lead there.
+_ALIKE = (("\u212a", "k"), ("\u017f", "s"), ("\u0130", "i"), ("\u0131", "i"))
+_PART = re.compile(r"""(?sx)
+    (?P<set> \[\^?\]? (?: \[:\^?\w+:\] | \\. | [^\]\\] )* \] )
+    | (?P<repeat> [*?] | \{[^}]*\} )
+    | (?P<kind> \\[dDsSwWbBntrfv] | [.^$+] )
+    | \\(?P<quoted> [^0-9A-Za-z] )
+    | (?P<other> . )""")
+#: Inline flags, comments, conditions and verbs, which can change how the rest is read.
+_SPECIAL = re.compile(r"\(\?(?!:|=|!|>|<|P<)|\(\*")
+
+
+def folded(text: str) -> str:
+    """``text`` with each character that can match an ASCII letter, whatever its case, as that small letter."""
+    if not text.isascii():
+        for other, letter in _ALIKE:
+            text = text.replace(other, letter)
+    return text.lower()
+
+
+def required_text(pattern: str) -> str:
+    """A run of ASCII characters that ``folded(text)`` holds wherever the regex matches in ``text``; "" if none is known.
+
+    It is the longest run outside groups and alternatives that nothing makes optional.
+    """
+    if _SPECIAL.search(pattern):
+        return ""
+    runs, depth = [""], 0
+    for part in _PART.finditer(pattern):
+        char = part["quoted"] or part["other"]
+        if part["other"] == "\\" or (part["other"] == "|" and not depth):
+            return ""
+        if part["other"] in ("(", ")"):
+            depth += 1 if char == "(" else -1
+            runs.append("")
+        elif depth:
+            continue
+        elif part["repeat"]:
+            runs[-1:] = [runs[-1][:-1], ""]
+        elif char and char.isascii():
+            runs[-1] += char.lower()
+        else:
+            runs.append("")
+    return max(runs, key=len)

@@ -24,15 +24,15 @@ from __future__ import annotations
 import functools
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmatch.functions import multimatch
-from flowmatch.functions.pyregex import search_all
+from flowmatch.functions.pyregex import folded, required_text, search_all
 from flowmatch.operators.flows import STREAM_KEY
-from flowmatch.operators.matching import (NATIVE_MAX_PATTERNS, SENTINEL, match_patterns,
-                                         native_occurrences)
+from flowmatch.operators.matching import match_patterns
 from flowmatch.operators.rules import effective_rules, rule_literals, rule_regexes
 from flowmatch.workers import ship_package
 
@@ -193,21 +193,8 @@ def literal_hits(streams: DataFrame, index: RuleIndex, id_cols: list[str],
     return streams.select(*id_cols, F.col(text_col).alias("_text")).mapInArrow(fn, schema)
 
 
-def native_patterns(index: RuleIndex, max_patterns: int = NATIVE_MAX_PATTERNS) -> list | None:
-    """The literals to search when the rule set is small enough for the native plan: none of
-    its firing entries needs a regex and it has at most ``max_patterns`` literals. Else None."""
-    firing = index.firing_entries()
-    if any(r["has_regex"] for r in firing):
-        return None
-    patterns = sorted({r["pattern"] for r in firing})
-    if len(patterns) > max_patterns or any(p.startswith(SENTINEL) for p in patterns):
-        return None
-    return patterns
-
-
 def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "text",
-                      extra_cols: list[str] | None = None, keep_entry: bool = False,
-                      native_max_patterns: int = NATIVE_MAX_PATTERNS) -> DataFrame:
+                      extra_cols: list[str] | None = None, keep_entry: bool = False) -> DataFrame:
     """Alerts for normalized streams against a gathered rule set.
 
     ``extra_cols`` are carried from the stream rows to its alerts; ``keep_entry`` also keeps the
@@ -217,14 +204,6 @@ def detect_with_index(streams: DataFrame, index: RuleIndex, text_col: str = "tex
     id_cols = STREAM_KEY + ["direction"] + extra
     entries = F.broadcast(index.entries_df().filter(header_may_fire(index.entries_df())))
     entry = ["rule_file", "rule_no", "content_index"] if keep_entry else []
-    few = native_patterns(index, native_max_patterns)
-    if few is not None:
-        # A few literals and no regexes: the whole detection stays in native expressions.
-        spark = streams.sparkSession
-        occurrences = native_occurrences(
-            streams, text_col, spark.createDataFrame([(p,) for p in few], "p string"), id_cols)
-        return (occurrences.join(entries, "pattern").filter(header_fits())
-                           .select(*ALERT_COLUMNS, *extra, *entry))
     hits = literal_hits(streams, index, id_cols, text_col)
     joined = hits.join(entries, "pattern")
     fired = joined.filter(header_fits() & (~F.col("has_regex")
@@ -249,7 +228,7 @@ def rule_candidates(streams: DataFrame, rules: DataFrame, text_col: str = "text"
     entries = content_entries(rules)
     id_cols = STREAM_KEY + ["direction"]
     hits = match_patterns(streams, text_col, entries.select("pattern"), id_cols)
-    return hits.join(F.broadcast(entries), "pattern").select(*CANDIDATE_COLUMNS)
+    return hits.join(entries, "pattern").select(*CANDIDATE_COLUMNS)
 
 
 def filter_headers(candidates: DataFrame) -> DataFrame:
@@ -257,17 +236,17 @@ def filter_headers(candidates: DataFrame) -> DataFrame:
     return candidates.filter(header_fits())
 
 
-def _confirm_batches(batches, *, text_col, id_cols, regex_fn):
-    import pyarrow as pa
-    regexes = regex_fn()
+def _confirm_batches(batches, *, text_col, id_cols, key, rules_fn):
+    always, by_text, regexes = rules_fn()
+    automaton = multimatch.automaton_for(key, lambda: by_text)
     for batch in batches:
         rows, sids = [], []
-        texts = batch.column(text_col).to_pylist()
-        for i, text in enumerate(texts):
+        for i, text in enumerate(batch.column(text_col).to_pylist()):
             if text is None:
                 continue
-            for sid, rx in regexes:
-                if search_all(text, rx):
+            held = {found for _, (found, _) in automaton.iter(folded(text))} if automaton is not None else ()
+            for sid in (*always, *(sid for found in held for sid in by_text[found])):
+                if search_all(text, regexes[sid]):
                     rows.append(i)
                     sids.append(sid)
         take = pa.array(rows, pa.int32())
@@ -277,16 +256,22 @@ def _confirm_batches(batches, *, text_col, id_cols, regex_fn):
 
 def confirm_regex(streams: DataFrame, rules: DataFrame, text_col: str = "text",
                   id_cols: list[str] | None = None) -> DataFrame:
-    """(stream, sid) pairs, over every sid with regexes, whose regexes all match the text."""
+    """(stream, sid) pairs, over every sid with regexes, whose regexes all match the text.
+
+    One dictionary pass finds the plain texts that the regexes cannot match without (``required_text``), and
+    a sid's regexes run only where its longest one stands.
+    """
     spark = streams.sparkSession
     ship_package(spark)
     id_cols = list(id_cols or STREAM_KEY)
-    rows = gather_regexes(rules)
     by_sid: dict = {}
-    for r in rows:
+    for r in gather_regexes(rules):
         by_sid.setdefault(r["sid"], []).append((r["pattern"], bool(r["ignore_case"])))
-    bc = spark.sparkContext.broadcast(sorted(by_sid.items()))
+    by_text: dict = {}
+    for sid, regexes in by_sid.items():
+        by_text.setdefault(max((required_text(pattern) for pattern, _ in regexes), key=len), []).append(sid)
+    bc = spark.sparkContext.broadcast((by_text.pop("", []), by_text, by_sid))
     schema = T.StructType([streams.schema[c] for c in id_cols] + [T.StructField("sid", T.LongType())])
-    fn = functools.partial(_confirm_batches, text_col="_text", id_cols=id_cols,
-                           regex_fn=lambda bc=bc: bc.value)
+    fn = functools.partial(_confirm_batches, text_col="_text", id_cols=id_cols, key=uuid.uuid4().hex,
+                           rules_fn=lambda: bc.value)
     return streams.select(*id_cols, F.col(text_col).alias("_text")).mapInArrow(fn, schema)

@@ -79,8 +79,7 @@ def test_sample_rules_and_offsets(spark):
     assert got == [(1001, "union select", 13, 25)]
 
 
-@pytest.mark.parametrize("native_max_patterns", [0, 16])
-def test_sample_rules_on_both_search_plans(spark, native_max_patterns):
+def test_sample_rules_over_several_streams(spark):
     # Made-up requests for the test: overlapping and repeated hits, a hit at offset 0, a reply.
     segs = segments_df(spark, [
         ("10.0.0.1", 12345, "10.0.0.2", 80, 1, b"UNION SELECT * FROM t -- -- x%20or%201=1"),
@@ -89,8 +88,7 @@ def test_sample_rules_on_both_search_plans(spark, native_max_patterns):
     ])
     streams = FL.normalize_streams(FL.reassemble_streams(segs))
     index = D.RuleIndex.from_rules(rules_from_text(spark, SAMPLE_RULES_TEXT, SAMPLE_RULES_FILE))
-    got = sorted(tuple(r) for r in D.detect_with_index(
-        streams, index, native_max_patterns=native_max_patterns).collect())
+    got = sorted(tuple(r) for r in D.detect_with_index(streams, index).collect())
     assert [(r[6], r[8], r[9], r[10]) for r in got] == [
         (1001, "union select", 0, 12), (1002, " or 1=1", 29, 36), (1004, "-- ", 22, 25),
         (1004, "-- ", 25, 28), (1006, "select * from", 6, 19)]
