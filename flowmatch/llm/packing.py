@@ -9,6 +9,7 @@ of each length out to the patterns that want them.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from pyspark.sql import Window as W
 from flowmatch.llm.batches import stored
 from flowmatch.llm.token_files import tokenized
 
+#: Breadth of the search, narrow first: fillings kept for a sequence, tries to find them, and steps.
+WIDTHS = ((4, 400, 6000), (40, 1500, 3000))
+
 #: A pattern: its piece lengths with how often each occurs, and the number of sequences like it.
 Pattern = tuple[dict[int, int], int]
 
 
-def fillings(space: int, counts: dict[int, int], keep: int = 4, tries: int = 400) -> list[dict[int, int]]:
+def fillings(space: int, counts: dict[int, int], keep: int, tries: int) -> list[dict[int, int]]:
     """Undominated ways to fill ``space``, least waste first.
 
     Longer pieces are tried first, because a filling with a longer piece leaves shorter, more
@@ -82,34 +86,34 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return [(use, copies) for _, copies, use in groups]
 
 
-def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 6000) -> list[Pattern]:
-    """Patterns that hold every counted piece, by bin completion with branch and bound.
+def _volume(counts: dict[int, int], capacity: int) -> int:
+    """Sequences that the pieces need at least."""
+    return -(-sum(length * n for length, n in counts.items()) // capacity)
+
+
+def complete_bins(counts: dict[int, int], capacity: int, fewest: int, keep: int, tries: int,
+                  nodes: int) -> list[Pattern] | None:
+    """Patterns that hold every counted piece in fewer than ``fewest`` sequences, if the search finds any.
 
     Each step takes the longest piece left and branches over undominated fillings around it. A
-    branch ends when its sequences and the volume still to place cannot beat the best solution so
-    far; best-fit packing is the first such solution. ``nodes`` bounds the search, so the answer is
-    the best one found, always complete and never worse than best fit.
+    branch ends when its sequences and the volume still to place cannot beat the best solution so far.
     """
-    counts = {length: n for length, n in counts.items() if n}
-    best = best_fit(counts, capacity)
-    fewest = sum(copies for _, copies in best)
-    least = -(-sum(length * n for length, n in counts.items()) // capacity)
+    best, least = None, _volume(counts, capacity)
     stack = [(counts, 0, None)]
     while stack and nodes > 0 and fewest > least:
         nodes -= 1
         left, used, plan = stack.pop()
-        if not left:
-            if used < fewest:
-                fewest, best = used, []
-                while plan:
-                    pattern, plan = plan
-                    best.append(pattern)
+        if used + _volume(left, capacity) >= fewest:
             continue
-        if used - (-sum(length * n for length, n in left.items()) // capacity) >= fewest:
+        if not left:
+            fewest, best = used, []
+            while plan:
+                pattern, plan = plan
+                best.append(pattern)
             continue
         longest = max(left)
         rest = left | {longest: left[longest] - 1}
-        for use in reversed(fillings(capacity - longest, rest)):
+        for use in reversed(fillings(capacity - longest, rest, keep, tries)):
             use = use | {longest: use.get(longest, 0) + 1}
             copies = min(left[length] // n for length, n in use.items())
             after = {length: n - copies * use.get(length, 0) for length, n in left.items()}
@@ -117,6 +121,42 @@ def pack_lengths(counts: dict[int, int], capacity: int, nodes: int = 6000) -> li
     return best
 
 
+def _emptiest(patterns: list[Pattern], number: int) -> tuple[list[Pattern], list[Pattern]]:
+    """The ``number`` sequences that hold least, and the others."""
+    taken, others = [], []
+    for use, copies in sorted(patterns, key=lambda p: sum(length * n for length, n in p[0].items())):
+        own = min(copies, number)
+        number -= own
+        taken += [(use, own)] if own else []
+        others += [(use, copies - own)] if copies > own else []
+    return taken, others
+
+
+def pack_lengths(counts: dict[int, int], capacity: int) -> list[Pattern]:
+    """Patterns that hold every counted piece, by bin completion with branch and bound.
+
+    Best-fit packing is the first solution. Its emptiest sequences are then packed anew by ``complete_bins``, first
+    a few and in the end all, until one is saved, and so on until the pieces' volume allows no fewer. ``WIDTHS``
+    bounds the search, so the answer is the best one found, always complete and never worse than best fit.
+    """
+    best = best_fit({length: n for length, n in counts.items() if n}, capacity)
+    total, least = sum(copies for _, copies in best), _volume(counts, capacity)
+    width, number = 0, 4
+    while total > least and width < len(WIDTHS):
+        number = min(2 * number, total)
+        taken, others = _emptiest(best, number)
+        own = Counter()
+        for use, copies in taken:
+            own.update({length: n * copies for length, n in use.items()})
+        better = complete_bins(dict(own), capacity, number, *WIDTHS[width])
+        if better is not None:
+            best = others + better
+            total, number = sum(copies for _, copies in best), 4
+        elif number == total:
+            width, number = width + 1, 4
+    return best
+
+
 def _slots(patterns: list[Pattern]) -> list[tuple[int, int, int, int, int, int]]:
     """Which pieces of a length go where: length, first rank, end rank, pieces each, sequence, offset."""
     rows, dealt, sequence = [], {}, 0
