@@ -97,27 +97,44 @@ def complete_bins(counts: dict[int, int], capacity: int, fewest: int, keep: int,
 
     Each step takes the longest piece left and branches over undominated fillings around it. A
     branch ends when its sequences and the volume still to place cannot beat the best solution so far.
+    Only the current branch is held: steps are taken back from ``left`` when it ends.
     """
-    best, least = None, _volume(counts, capacity)
-    stack = [(counts, 0, None)]
-    while stack and nodes > 0 and fewest > least:
-        nodes -= 1
-        left, used, plan = stack.pop()
-        if used + _volume(left, capacity) >= fewest:
-            continue
-        if not left:
-            fewest, best = used, []
-            while plan:
-                pattern, plan = plan
-                best.append(pattern)
-            continue
+    best, least, left, used = None, _volume(counts, capacity), dict(counts), 0
+    space = sum(length * n for length, n in counts.items())  # that the pieces left take
+    plan: list[Pattern] = []
+
+    def choices():
         longest = max(left)
-        rest = left | {longest: left[longest] - 1}
-        for use in reversed(fillings(capacity - longest, rest, keep, tries)):
+        for use in fillings(capacity - longest, left | {longest: left[longest] - 1}, keep, tries):
             use = use | {longest: use.get(longest, 0) + 1}
-            copies = min(left[length] // n for length, n in use.items())
-            after = {length: n - copies * use.get(length, 0) for length, n in left.items()}
-            stack.append(({k: n for k, n in after.items() if n}, used + copies, ((use, copies), plan)))
+            yield use, min(left[length] // n for length, n in use.items())
+
+    def move(use: dict[int, int], copies: int) -> None:
+        nonlocal used, space
+        used += copies
+        for length, n in use.items():
+            left[length] = left.get(length, 0) - n * copies
+            space -= length * n * copies
+            if not left[length]:
+                del left[length]
+
+    levels = [iter(list(choices()))]
+    while levels and nodes > 0 and fewest > least:
+        pattern = next(levels[-1], None)
+        if pattern is None:
+            levels.pop()
+        else:
+            nodes -= 1
+            plan.append(pattern)
+            move(*pattern)
+            if left and used - (-space // capacity) < fewest:
+                levels.append(iter(list(choices())))
+                continue
+            if not left and used < fewest:
+                fewest, best = used, list(plan)
+        if plan:
+            use, copies = plan.pop()
+            move(use, -copies)
     return best
 
 
