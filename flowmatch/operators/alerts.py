@@ -36,6 +36,12 @@ def alert_json(alerts: DataFrame) -> DataFrame:
         "src_ip", "src_port", "dst_ip", "dst_port", "direction")).alias("value"))
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write alert lines (``value``) as text files, replacing earlier ones. They are gzipped, because alerts
+    repeat most of their text."""
+    lines.select("value").write.mode("overwrite").option("compression", "gzip").text(path)
+
+
 ALERT_JSON_SCHEMA = ("sid bigint, msg string, pattern string, start int, end int, src_ip string, "
                      "src_port int, dst_ip string, dst_port int, direction string")
 

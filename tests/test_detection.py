@@ -123,3 +123,12 @@ def test_candidates_headers_and_regex_pairs(spark):
     assert sorted(r["sid"] for r in cands.collect()) == [1, 1, 2]
     assert sorted(r["sid"] for r in D.filter_headers(cands).collect()) == [1, 1]
     assert [r["sid"] for r in D.confirm_regex(streams, rules).collect()] == [3]
+
+
+def test_alert_files_hold_every_line_and_are_compressed(spark, tmp_path):
+    """The alert lines are made up for the test."""
+    lines = spark.range(20_000).selectExpr("concat('[ALERT] SID ', id div 100, ' | drop table | zwölf') as value").coalesce(1)
+    A.write_lines(lines, str(tmp_path / "lines"))
+    assert sum(f.stat().st_size for f in (tmp_path / "lines").glob("part-*")) < 20_000 * 30 / 10
+    assert spark.read.text(str(tmp_path / "lines")).exceptAll(lines).isEmpty()
+    assert spark.read.text(str(tmp_path / "lines")).count() == 20_000
