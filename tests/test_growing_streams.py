@@ -4,9 +4,11 @@ import collections
 import random
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 
 from conftest import segments_df
+from flowmatch.functions import growthscan
 from flowmatch.functions.growthscan import growing_hits
 from flowmatch.functions.multimatch import build_automaton
 from flowmatch.functions.pyregex import keeps_matching, search_all
@@ -58,3 +60,13 @@ def test_alerts_are_stored_once_and_emitted_at_every_growth(spark, tmp_path):
     assert [tuple(row) for row in lines.groupBy("value").count().collect()] == [
         ("[ALERT] 1 m ('10.0.0.1', 1234)->('10.0.0.2', 80) pat=evil", 820)]
     assert not list((tmp_path / "lines").rglob("*.txt"))
+
+
+def test_a_row_stands_for_a_bounded_number_of_emissions():
+    lengths = list(range(2, 2002, 2))
+    batch = pa.RecordBatch.from_pydict({"stream": [b"ab" * 1000], "lengths": [lengths], "packet_nos": [lengths], "times": [lengths]})
+    found = pa.Table.from_batches(growthscan.growing_hit_batches(
+        [batch], id_cols=[], key="bounded", patterns_fn=lambda: ["ab"], regex_fn=lambda: ({}, {}))).to_pylist()
+    emissions = [[(start, packet) for start, since in zip(row["starts"], row["sinces"]) for packet in row["packet_nos"][since:]] for row in found]
+    assert max(map(len, emissions)) <= growthscan.ROW_EMISSIONS
+    assert sorted(sum(emissions, [])) == [(start, length) for start in range(0, 2000, 2) for length in lengths if length >= start + 2]
