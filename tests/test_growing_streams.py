@@ -1,6 +1,7 @@
 """Searching a growing stream once gives the hits of every length. Payloads, patterns and regexes are made up for the tests."""
 
 import collections
+import datetime as dt
 import random
 from urllib.parse import unquote
 
@@ -14,7 +15,9 @@ from flowmatch.functions.multimatch import build_automaton
 from flowmatch.functions.pyregex import keeps_matching, search_all
 from flowmatch.operators.detection import RuleIndex
 from flowmatch.plans import live as L
+from flowmatch.operators.alerts import recent_alerts
 from flowmatch.plans.batch import rules_from_text
+from flowmatch.streaming.detection import each_emission, newest_growths
 
 PIECES = [b"a", b"B", b"%", b"4", b"1", b"%41", b"%c3%a9", b"%C3", b"%A9", b"%25", b"\xe9", b"%ce%a3", b"'", b"%c4%b0", b"ab ", b"+"]
 PATTERNS = ["a", "ab", "aa", "%", "%4", "é", "ς", "σ", "b a", "�"]
@@ -70,3 +73,21 @@ def test_a_row_stands_for_a_bounded_number_of_emissions():
     emissions = [[(start, packet) for start, since in zip(row["starts"], row["sinces"]) for packet in row["packet_nos"][since:]] for row in found]
     assert max(map(len, emissions)) <= growthscan.ROW_EMISSIONS
     assert sorted(sum(emissions, [])) == [(start, length) for start in range(0, 2000, 2) for length in lengths if length >= start + 2]
+
+
+def grown_alerts(spark):
+    """Made-up rows of live alerts: two parts of one stream, then the stream again with changed bytes, and another stream."""
+    row = ("c", "10.0.0.1", 1, "10.0.0.2", 80, "a2b", 1, "m", "evil", dt.datetime(2026, 1, 1), "r", 1)
+    found = [(0, [0, 9], [0, 1], [1, 2, 3]), (0, [20, 30], [0, 0], [3]), (0, [9, 25], [0, 1], [4, 5]), (1, [0, 9], [0, 0], [6, 7])]
+    rows = [(*row, index, starts, sinces, packets, [dt.datetime(2026, 1, 1, 0, 0, n) for n in packets]) for index, starts, sinces, packets in found]
+    return spark.createDataFrame(rows, "capture_id string, src_ip string, src_port int, dst_ip string, dst_port int, direction string, sid bigint, "
+                                       "msg string, pattern string, session_start timestamp, rule_file string, rule_no int, content_index int, "
+                                       "starts array<int>, sinces array<int>, packet_nos array<bigint>, times array<timestamp>")
+
+
+@pytest.mark.parametrize("n, rows", [(0, 0), (2, 2), (3, 4), (100, 4)])
+def test_only_rows_that_grew_last_are_read_for_the_newest_alerts(spark, n, rows):
+    alerts = grown_alerts(spark)
+    newest = newest_growths(alerts, n)
+    assert newest.count() == rows
+    assert recent_alerts(each_emission(newest), n).collect() == recent_alerts(each_emission(alerts), n).collect()
