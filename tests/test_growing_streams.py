@@ -15,9 +15,9 @@ from flowmatch.functions.multimatch import build_automaton
 from flowmatch.functions.pyregex import keeps_matching, search_all
 from flowmatch.operators.detection import RuleIndex
 from flowmatch.plans import live as L
-from flowmatch.operators.alerts import recent_alerts
+from flowmatch.operators.alerts import first_emissions, recent_alerts
 from flowmatch.plans.batch import rules_from_text
-from flowmatch.streaming.detection import each_emission, newest_growths
+from flowmatch.streaming.detection import each_emission, newest_growths, once_each
 
 PIECES = [b"a", b"B", b"%", b"4", b"1", b"%41", b"%c3%a9", b"%C3", b"%A9", b"%25", b"\xe9", b"%ce%a3", b"'", b"%c4%b0", b"ab ", b"+"]
 PATTERNS = ["a", "ab", "aa", "%", "%4", "é", "ς", "σ", "b a", "�"]
@@ -85,6 +85,13 @@ def grown_alerts(spark):
                                        "starts array<int>, sinces array<int>, packet_nos array<bigint>, times array<timestamp>")
 
 
+def test_only_overlapping_rows_are_compared_for_first_emissions(spark):
+    alerts = grown_alerts(spark)
+    got, expected = once_each(alerts), first_emissions(each_emission(alerts))
+    assert sorted(map(tuple, got.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() == 7
+
+
 @pytest.mark.parametrize("n, rows", [(0, 0), (2, 2), (3, 4), (100, 4)])
 def test_only_rows_that_grew_last_are_read_for_the_newest_alerts(spark, n, rows):
     alerts = grown_alerts(spark)
