@@ -115,6 +115,21 @@ def test_alert_feed_and_counts_survive_a_restart(spark):
         assert [tuple(r) for r in counts] == [(1, 2)]
 
 
+def test_feed_and_counts_store_repeats_as_a_number(spark):
+    rows = [segment(1 + 2 * i, b"ab", i + 1, i) for i in range(40)]
+    base = tempfile.mkdtemp(prefix="run-")
+    segments_df(spark, rows).coalesce(1).write.parquet(f"{base}/in")
+    index = RuleIndex.from_rules(rules_from_text(spark, 'alert tcp any any -> any 80 (msg:"m"; content:"ab"; sid:1;)', "r"))
+    stream = spark.readStream.schema(segments_df(spark, rows[:1]).schema).parquet(f"{base}/in")
+    outputs = {"alerts": ("parquet", lambda a: a), "feed": L.live_feed_output(), "counts": L.count_output(), "sids": L.count_by_sid_output()}
+    L.live_detect(stream, lambda: index, f"{base}/out", outputs=outputs)
+    repeats = 40 * 41 // 2  # the alert that came with a segment repeats at every later one
+    assert L.live_alerts(spark, f"{base}/out").count() == L.live_alerts(spark, f"{base}/out", "feed").count() == repeats
+    assert L.live_alerts(spark, f"{base}/out", "counts").first().n == repeats
+    assert L.live_alerts(spark, f"{base}/out", "sids").first().alerts == repeats
+    assert spark.read.parquet(f"{base}/out/feed").count() == spark.read.parquet(f"{base}/out/alerts").count() < repeats / 100
+
+
 def grown(spark, batches):
     """Growth events of segments that arrive in several files, one micro-batch each, over two runs."""
     base = tempfile.mkdtemp(prefix="run-")
