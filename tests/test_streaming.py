@@ -130,6 +130,15 @@ def test_feed_and_counts_store_repeats_as_a_number(spark):
     assert spark.read.parquet(f"{base}/out/feed").count() == spark.read.parquet(f"{base}/out/alerts").count() < repeats / 100
 
 
+def test_arriving_capture_files_are_one_batch(spark):
+    base, batches = tempfile.mkdtemp(prefix="run-"), []
+    for i in range(3):  # made-up files; their content is not read here
+        row = (f"/captures/{i}.pcap", T0, 1, b"x")
+        spark.createDataFrame([row], L.LISTING_DDL).coalesce(1).write.mode("append").parquet(f"{base}/pcap_files.parquet")
+    L.run_available(L.listing_stream(spark, base), lambda rows, batch: batches.append((batch, rows.count())), f"{base}/ck")
+    assert batches == [(0, 3)]
+
+
 def grown(spark, batches):
     """Growth events of segments that arrive in several files, one micro-batch each, over two runs."""
     base = tempfile.mkdtemp(prefix="run-")
