@@ -7,6 +7,9 @@ steps start from stored data rather than a long lineage.
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,10 @@ from flowmatch.operators.detection import RuleIndex, detect_with_index
 from flowmatch.sources import pcap
 
 
+#: Partitions that a task writes at once; with more, Spark sorts the rest of its rows by partition.
+OPEN_PARTITIONS = 32
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 dynamic: bool = False) -> DataFrame:
     """Write ``df`` as Parquet (replacing the table, or only the partitions written when
@@ -27,10 +34,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with open_partitions(df.sparkSession, OPEN_PARTITIONS if partition_by else 0):
+        writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let tasks write up to ``most`` partitions at once, so that they need not sort their rows, which spills large tables."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 # ---- rules ---------------------------------------------------------------------------------
 
 def ingest_rule_feeds(feeds: DataFrame, out_dir: str) -> DataFrame:
