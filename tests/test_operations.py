@@ -98,6 +98,26 @@ def test_rule_update_impact(spark, base):
     assert late.filter("gained + lost > 0").count() == 0 < late.count()
 
 
+def test_places_of_a_pattern_are_counted_together(spark):
+    stream = ("cap", "10.0.0.1", 1, "10.0.0.2", 80, "a2b", 7, "m", "ab")
+    kinds = ("capture_id string, src_ip string, src_port int, dst_ip string, dst_port int, direction string, sid bigint, "
+             "msg string, pattern string, start_pos int, end_pos int")
+    once = spark.createDataFrame([(*stream, 2 * i, 2 * i + 2) for i in range(50)], kinds)
+    counted = O.counted_by_pattern(once, once.union(once)).select("sid", "pattern", "n_before", "n_after")
+    assert [tuple(row) for row in counted.collect()] == [(7, "ab", 50, 100)]
+
+
+def test_partitioned_tables_are_written_without_a_sort(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with B.open_partitions(spark, B.OPEN_PARTITIONS):
+        assert int(spark.conf.get(name)) == B.OPEN_PARTITIONS > 0
+    assert spark.conf.get(name) == before
+    more = B.OPEN_PARTITIONS + 5  # the rest is sorted
+    table = B.write_table(spark.range(0, 400, 1, 1).selectExpr("id", f"id % {more} part"), scratch_path(spark, "parts"), ["part"])
+    assert table.filter(f"part = id % {more}").count() == 400
+
+
 def test_nightly_scans_add_up_to_one_scan(spark, base, archive):
     out = scratch_path(spark, "nightly")
     changes = rows(jobs.nightly_scan_job(spark, base, out))
